@@ -24,8 +24,8 @@ def _pct(part: str, whole: str) -> Column:
     return round_half_even(F.col(part) / F.col(whole) * F.lit(100.0))
 
 
-def funnel_metrics(options: ReportOptions = DEFAULT_OPTIONS) -> list[Column]:
-    """Aggregate columns of the report for one group of summary rows.
+def funnel_metrics(options: ReportOptions = DEFAULT_OPTIONS) -> dict[str, Column]:
+    """Aggregate expressions of the report for one group of summary rows, by name.
 
     late onboarding, active, non active and not found count store ids
     unless ``count_by_slug``; the other metrics count slugs.  Month labels
@@ -38,18 +38,18 @@ def funnel_metrics(options: ReportOptions = DEFAULT_OPTIONS) -> list[Column]:
     def d(key: str, pred: Column) -> Column:
         return guarded_distinct(key, pred, z)
 
-    return [
-        F.count_distinct("url_id").alias("acquired"),
-        d("url_id", onboard.isNotNull()).alias("support_onboard"),
-        d("url_id", onboard == F.col("cohort")).alias("regular_onboard"),
-        d(store_key, onboard > F.col("cohort")).alias("late_onboard"),
-        d("url_id", (F.col("status_product") == "Active") & onboard.isNull()).alias("self_onboard"),
-        d(store_key, F.col("status") == "Active").alias("active"),
-        d(store_key, F.col("status") == "Non active").alias("non_active"),
-        d("url_id", F.col("status_product") == "Active").alias("active_by_product"),
-        d("url_id", F.col("status_product") == "Non active").alias("non_active_by_product"),
-        d(store_key, F.col("store_id").isNull()).alias("not_found"),
-    ]
+    return {
+        "acquired": F.count_distinct("url_id"),
+        "support_onboard": d("url_id", onboard.isNotNull()),
+        "regular_onboard": d("url_id", onboard == F.col("cohort")),
+        "late_onboard": d(store_key, onboard > F.col("cohort")),
+        "self_onboard": d("url_id", (F.col("status_product") == "Active") & onboard.isNull()),
+        "active": d(store_key, F.col("status") == "Active"),
+        "non_active": d(store_key, F.col("status") == "Non active"),
+        "active_by_product": d("url_id", F.col("status_product") == "Active"),
+        "non_active_by_product": d("url_id", F.col("status_product") == "Non active"),
+        "not_found": d(store_key, F.col("store_id").isNull()),
+    }
 
 
 def cohort_report(
@@ -62,7 +62,9 @@ def cohort_report(
     are ``part / acquired * 100`` rounded to 2 decimals, ties to even.
     Repeated roster rows are never deduplicated.
     """
-    agg = summary.where(F.col("cohort").isNotNull()).groupBy("cohort").agg(*funnel_metrics(options))
+    agg = summary.where(F.col("cohort").isNotNull()).groupBy("cohort").agg(
+        *[c.alias(n) for n, c in funnel_metrics(options).items()]
+    )
     return agg.select(
         F.lit(as_of).cast("date").alias("collection_date"),
         "cohort",

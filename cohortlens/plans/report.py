@@ -64,10 +64,16 @@ def build_report(
     options: ReportOptions = DEFAULT_OPTIONS,
     latest_only: bool = False,
     prepared: DataFrame | None = None,
+    paid: DataFrame | None = None,
 ) -> ReportPlan:
-    """Wire the report's operators for one run date."""
+    """Wire the report's operators for one run date.
+
+    ``prepared`` and ``paid`` may be given as snapshots of the prepared
+    roster and the paid window sales; otherwise they are derived lazily.
+    """
     if prepared is None:
         prepared = prepare(raw_roster, options, latest_only)
-    paid = activity.paid_sales(sales, stores, prepared, as_of, options)
+    if paid is None:
+        paid = activity.paid_sales(sales, stores, prepared, as_of, options)
     stats = activity.activity_stats(prepared, paid, as_of, options)
     return ReportPlan(as_of, options, prepared, paid, stats)

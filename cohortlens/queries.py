@@ -186,3 +186,340 @@ def onboarding_lag_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months between cohort and assisted onboarding, per cohort."""
     (r,) = _read(spark, tables_dir, "roster")
     return roster.onboarding_lag(prepare(r))
+
+
+# --- jobs -----------------------------------------------------------------
+
+SALES_FIRST = dt.date(2023, 10, 1)
+SALES_LAST = dt.date(2024, 3, 31)
+FIRST_MONTH = "2023-10"
+LAST_MONTH = "2024-03"
+
+
+def cohort_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily cohort job into a fresh run folder; returns the appended report rows."""
+    from cohortlens.plans import jobs
+    from cohortlens.sources.sinks import new_run_dir
+
+    result = jobs.run_cohort_job(spark, TableSource(tables_dir), new_run_dir(spark, "cohort_report_job"), AS_OF)
+    return result.report
+
+
+def latest_period_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the cohort job on the roster's latest load period into its own folder."""
+    from cohortlens.plans import jobs
+    from cohortlens.sources.sinks import new_run_dir
+
+    result = jobs.run_cohort_job(
+        spark, TableSource(tables_dir), new_run_dir(spark, "latest_period_report_job"), AS_OF, latest_only=True
+    )
+    return result.report
+
+
+def report_snapshot_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the job for the run date, then rerun it; the history keeps one snapshot."""
+    from cohortlens.plans import jobs
+    from cohortlens.sources.sinks import new_run_dir
+
+    root = new_run_dir(spark, "report_snapshot_rerun")
+    jobs.run_cohort_job(spark, TableSource(tables_dir), root, AS_OF, export=False)
+    return jobs.run_snapshot_rerun(spark, TableSource(tables_dir), root, AS_OF)
+
+
+def report_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill one report snapshot per run date of the default range."""
+    from cohortlens.plans import backfill
+    from cohortlens.sources.sinks import new_run_dir
+
+    return backfill.run_backfill(
+        spark, TableSource(tables_dir), new_run_dir(spark, "report_history_backfill"), RANGE_FIRST, RANGE_LAST
+    )
+
+
+def new_merchant_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract stores first paying in the three months up to the end date."""
+    from cohortlens.plans import extract
+    from cohortlens.sources.sinks import new_run_dir
+
+    return extract.run_new_merchant_extract(
+        spark, TableSource(tables_dir), new_run_dir(spark, "new_merchant_extract_job"), AS_OF, months=3
+    )
+
+
+def roster_ingest_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the roster, flag failing rows with reasons and quarantine them."""
+    from cohortlens.plans import ingest
+    from cohortlens.sources.sinks import new_run_dir
+
+    return ingest.run_roster_ingest(spark, TableSource(tables_dir), new_run_dir(spark, "roster_ingest_validated"))
+
+
+# --- recap ----------------------------------------------------------------
+
+
+def sales_recap_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current recap: the latest restatement of every store, outlet, day and paid flag."""
+    from cohortlens.plans import recap_merge
+    from cohortlens.sources.sinks import new_run_dir
+
+    return recap_merge.run_recap_upsert(spark, TableSource(tables_dir), new_run_dir(spark, "sales_recap_upsert"))
+
+
+def restated_recap_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recap keys whose count was restated, first and last values."""
+    from cohortlens.operators import recap
+
+    (sales,) = _read(spark, tables_dir, "daily_sales")
+    return recap.restated_keys(sales)
+
+
+def duplicate_store_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store-days with several paid rows: outlets versus re-sent copies."""
+    from cohortlens.operators import recap
+
+    (sales,) = _read(spark, tables_dir, "daily_sales")
+    return recap.duplicate_store_days(sales)
+
+
+def sales_orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily recap rows naming stores missing from the directory."""
+    from cohortlens.operators import recap
+
+    sales, stores = _read(spark, tables_dir, "daily_sales", "stores")
+    return recap.orphan_rows(sales, stores)
+
+
+def recap_lag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recap rows by days between sales day and local recap day."""
+    from cohortlens.operators import recap
+
+    (sales,) = _read(spark, tables_dir, "daily_sales")
+    return recap.recap_lag_distribution(sales)
+
+
+def outlet_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outlet: trading days, transactions, first and last day."""
+    from cohortlens.operators import recap
+
+    (sales,) = _read(spark, tables_dir, "daily_sales")
+    return recap.outlet_activity(recap.current_paid_rows(sales))
+
+
+def weekly_active_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Platform-wide weekly trading stores and paid transactions."""
+    from cohortlens.operators import recap
+
+    (sales,) = _read(spark, tables_dir, "daily_sales")
+    return recap.weekly_active_stores(recap.current_paid_rows(sales))
+
+
+def low_sales_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive low-sales days per store over the sales span."""
+    from cohortlens.operators import recap
+
+    (sales,) = _read(spark, tables_dir, "daily_sales")
+    return recap.low_sales_streaks(recap.current_paid_rows(sales), SALES_FIRST, SALES_LAST)
+
+
+def trx_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store-days far outside the store's trailing 28-day behaviour."""
+    from cohortlens.operators import recap
+
+    (sales,) = _read(spark, tables_dir, "daily_sales")
+    from pyspark.sql import functions as F
+
+    last_day = sales.agg(F.max("sales_date")).scalar()
+    return recap.trx_anomaly_days(recap.current_paid_rows(sales), last_day)
+
+
+def cohort_monthly_trx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid transactions and trading stores per roster cohort and month."""
+    from cohortlens.operators import recap
+
+    r, sales = _read(spark, tables_dir, "roster", "daily_sales")
+    return recap.cohort_monthly_trx(prepare(r), recap.current_paid_rows(sales))
+
+
+def cohort_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly retention of each monthly cohort's stores."""
+    from cohortlens.operators import recap
+
+    r, sales = _read(spark, tables_dir, "roster", "daily_sales")
+    return recap.cohort_retention_weekly(prepare(r), recap.current_paid_rows(sales), SALES_LAST)
+
+
+def roster_without_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort: listed stores that never had a paid transaction."""
+    from cohortlens.operators import recap
+
+    r, sales = _read(spark, tables_dir, "roster", "daily_sales")
+    return recap.roster_without_sales(prepare(r), sales)
+
+
+# --- payments -------------------------------------------------------------
+
+
+def payments_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per invoice."""
+    from cohortlens.operators import payments
+
+    (p,) = _read(spark, tables_dir, "payments")
+    return payments.deduplicated(p)
+
+
+def acquisitions_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly paying stores per month and channel."""
+    from cohortlens.operators import payments
+
+    (p,) = _read(spark, tables_dir, "payments")
+    return payments.acquisitions_monthly(p)
+
+
+def plan_mix_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starting plans of newly acquired stores per month."""
+    from cohortlens.operators import payments
+
+    (p,) = _read(spark, tables_dir, "payments")
+    return payments.plan_mix(p)
+
+
+def renewal_rate_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new stores that paid again."""
+    from cohortlens.operators import payments
+
+    (p,) = _read(spark, tables_dir, "payments")
+    return payments.renewal_rate(p)
+
+
+def revenue_monthly_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices, revenue and paying stores per month and plan."""
+    from cohortlens.operators import payments
+
+    (p,) = _read(spark, tables_dir, "payments")
+    return payments.revenue_by_plan(p)
+
+
+def mrr_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly recurring revenue and subscribers."""
+    from cohortlens.operators import payments
+
+    (p,) = _read(spark, tables_dir, "payments")
+    return payments.mrr_by_month(p)
+
+
+def subscription_expiry_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores whose subscription ends within 30 days of the run date."""
+    from cohortlens.operators import payments
+
+    (p,) = _read(spark, tables_dir, "payments")
+    return payments.expiring_subscriptions(p, AS_OF, 30)
+
+
+def billing_account_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing accounts paying for several stores."""
+    from cohortlens.operators import payments
+
+    (p,) = _read(spark, tables_dir, "payments")
+    return payments.billing_accounts(p)
+
+
+def roster_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New paying stores of the roster's months missing from the roster."""
+    from cohortlens.operators import payments
+
+    p, r = _read(spark, tables_dir, "payments", "roster")
+    return payments.coverage_gaps(p, prepare(r), FIRST_MONTH, LAST_MONTH)
+
+
+def roster_payment_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster invoices unknown to payments or disagreeing on store or month."""
+    from cohortlens.operators import payments
+
+    r, p = _read(spark, tables_dir, "roster", "payments")
+    return payments.roster_payment_mismatch(prepare(r), p)
+
+
+def payment_to_onboard_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from invoice payment to assisted onboarding, per cohort."""
+    from cohortlens.operators import payments
+
+    r, p = _read(spark, tables_dir, "roster", "payments")
+    return payments.payment_to_onboard_days(r, p)
+
+
+# --- timelines ------------------------------------------------------------
+
+
+def _timeline(spark: SparkSession, tables_dir: str, first=RANGE_FIRST, last=RANGE_LAST, options=DEFAULT_OPTIONS):
+    from cohortlens.operators import timeline
+
+    r, sales, stores = _read(spark, tables_dir, "roster", "daily_sales", "stores")
+    prepared = prepare(r, options)
+    paid = timeline.paid_sales_between(sales, stores, prepared, first - dt.timedelta(days=options.lookback_days), last)
+    return prepared, timeline.status_timeline(prepared, paid, first, last, options)
+
+
+def merchant_status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each roster merchant's status for every run date of the range."""
+    _, tl = _timeline(spark, tables_dir)
+    return tl
+
+
+def status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run dates on which a merchant's status flips."""
+    from cohortlens.operators import timeline
+
+    _, tl = _timeline(spark, tables_dir)
+    return timeline.status_changes(tl)
+
+
+def first_active_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First Active run date and number of Active dates per merchant."""
+    from cohortlens.operators import timeline
+
+    _, tl = _timeline(spark, tables_dir)
+    return timeline.first_active_day(tl)
+
+
+def cohort_activity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active share of each cohort for every run date of the range."""
+    from cohortlens.operators import timeline
+
+    prepared, tl = _timeline(spark, tables_dir)
+    return timeline.cohort_activity_trend(prepared, tl)
+
+
+# --- approximate ----------------------------------------------------------
+
+
+def approx_trading_stores_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct trading stores per day."""
+    from cohortlens.operators import sketches
+
+    (sales,) = _read(spark, tables_dir, "daily_sales")
+    return sketches.trading_stores_by_day(sales)
+
+
+def approx_avg_trx_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of merchants' mean daily transactions."""
+    from cohortlens.operators import sketches
+
+    return sketches.avg_trx_quantiles(_plan(spark, tables_dir).merchant_summary)
+
+
+def approx_heavy_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores dominating the paid recap rows."""
+    from cohortlens.operators import sketches
+
+    (sales,) = _read(spark, tables_dir, "daily_sales")
+    return sketches.heavy_stores(sales)
+
+
+def merchant_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores linked into merchant groups through billing accounts and slugs."""
+    from cohortlens.operators import identity
+    from cohortlens.sources.sinks import shared_work_dir
+
+    shared_work_dir(spark)
+    stores, p, r = _read(spark, tables_dir, "stores", "payments", "roster")
+    return identity.identity_groups(stores, p, prepare(r))
