@@ -1,10 +1,14 @@
 """Reference SQL of the named queries, for checking the Spark plans.
 
-Each query that can be stated in plain SQL has a DuckDB ``.sql`` file beside
-the operator that computes it.  The files are templates: ``${...}`` fields
-take the query's parameters (dates as SQL literals) and shared CTE blocks.
-``render(name)`` returns the statement for the named query with its default
-parameters; it runs over views named after the input tables.
+Each query that plain SQL can state has a DuckDB ``.sql`` file beside the
+operators that compute it.  The files are templates: ``${...}`` fields take
+the query's parameters (dates become SQL date literals) and shared CTE
+blocks (``report_ctes``, ``recap_ctes``, ``payments_ctes``,
+``timeline_ctes``).  ``render(name)`` returns the statement for a named
+query with its default parameters; it runs over views named after the input
+tables.  The SQL is deliberately written the straightforward way (outer
+joins, row_number windows, dense grids, recursive closure) rather than the
+way the Spark operators are planned, so that it checks them independently.
 """
 
 from __future__ import annotations
@@ -22,70 +26,73 @@ def _lit(d: dt.date) -> str:
     return f"DATE '{d.isoformat()}'"
 
 
-def _template(folder: Path, name: str) -> Template:
-    return Template((folder / f"{name}.sql").read_text())
+def _read(name: str) -> Template:
+    return Template((_OPS / f"{name}.sql").read_text())
 
 
-def report_ctes(
-    as_of: dt.date = queries.AS_OF,
-    monthly_cohorts: bool = False,
-    sum_duplicate_days: bool = False,
-    latest_only: bool = False,
-) -> str:
-    cohort_expr = (
-        "CASE WHEN regexp_full_match(trim(payment_date), '[0-9]{4}-[0-9]{2}') "
-        "THEN strftime(try_strptime(trim(payment_date), '%Y-%m'), '%Y-%m') "
-        "WHEN regexp_full_match(trim(payment_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
-        "THEN strftime(try_strptime(trim(payment_date), '%Y-%m-%d'), '%Y-%m') END"
-        if monthly_cohorts
-        else "payment_date"
-    )
-    selection = "WHERE period = (SELECT max(period) FROM prepared)" if latest_only else ""
-    return _template(_OPS, "report_ctes").substitute(
-        cohort_expr=cohort_expr,
-        daily_source="daily_summed" if sum_duplicate_days else "daily",
-        selection=selection,
-        start=_lit(as_of - dt.timedelta(days=7)),
-        as_of=_lit(as_of),
-    )
+_MONTHLY_COHORT = (
+    "CASE WHEN regexp_full_match(trim(payment_date), '[0-9]{4}-[0-9]{2}') "
+    "THEN strftime(try_strptime(trim(payment_date), '%Y-%m'), '%Y-%m') "
+    "WHEN regexp_full_match(trim(payment_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN strftime(try_strptime(trim(payment_date), '%Y-%m-%d'), '%Y-%m') END"
+)
 
 
-def report_query(
-    name: str,
+def render_file(
+    file: str,
     as_of: dt.date = queries.AS_OF,
+    first: dt.date = queries.RANGE_FIRST,
+    last: dt.date = queries.RANGE_LAST,
     monthly_cohorts: bool = False,
     sum_duplicate_days: bool = False,
     latest_only: bool = False,
     count_by_slug: bool = False,
     empty_as_zero: bool = False,
+    **extra: str,
 ) -> str:
-    """A query over the report CTEs (prepared roster through merchant summary)."""
-    ctes = report_ctes(as_of, monthly_cohorts, sum_duplicate_days, latest_only)
-    return _template(_OPS, name).substitute(
-        ctes=ctes,
-        as_of=_lit(as_of),
-        start=_lit(as_of - dt.timedelta(days=7)),
-        store_key="url_id" if count_by_slug else "store_id",
-        empty_as_zero="TRUE" if empty_as_zero else "FALSE",
+    """Render one SQL template with its parameters and the shared CTE blocks."""
+    dates = {
+        "as_of": _lit(as_of),
+        "start": _lit(as_of - dt.timedelta(days=7)),
+        "first": _lit(first),
+        "last": _lit(last),
+        "range_start": _lit(first - dt.timedelta(days=7)),
+        "end_date": _lit(as_of),
+    }
+    report_ctes = _read("report_ctes").substitute(
+        cohort_expr=_MONTHLY_COHORT if monthly_cohorts else "payment_date",
+        daily_source="daily_summed" if sum_duplicate_days else "daily",
+        selection="WHERE period = (SELECT max(period) FROM prepared)" if latest_only else "",
+        **dates,
+    )
+    fields = {
+        "ctes": report_ctes,
+        "recap_ctes": _read("recap_ctes").template,
+        "payments_ctes": _read("payments_ctes").template,
+        "timeline_ctes": _read("timeline_ctes").substitute(**dates),
+        "store_key": "url_id" if count_by_slug else "store_id",
+        "empty_as_zero": "TRUE" if empty_as_zero else "FALSE",
+        "first_month": queries.FIRST_MONTH,
+        "last_month": queries.LAST_MONTH,
+        **dates,
+        **extra,
+    }
+    return _read(file).substitute(fields)
+
+
+def _report_change() -> str:
+    now = render_file("cohort_report")
+    before = render_file("cohort_report", as_of=queries.AS_OF - dt.timedelta(days=7))
+    return (
+        "SELECT n.cohort, n.active AS active_now, b.active AS active_before, n.active - b.active AS active_change, "
+        "n.pct_active AS pct_active_now, b.pct_active AS pct_active_before, "
+        "round_even((n.pct_active - b.pct_active) * 100, 0) / 100 AS pct_active_change "
+        f"FROM ({now}) n JOIN ({before}) b ON b.cohort = n.cohort"
     )
 
 
-def render(name: str) -> str:
-    """Reference SQL of a named query with its default parameters."""
-    if name in _REPORT_QUERIES:
-        file, kwargs = _REPORT_QUERIES[name]
-        return report_query(file, **kwargs)
-    if name in _PLAIN_QUERIES:
-        folder, file, params = _PLAIN_QUERIES[name]
-        return _template(folder, file).substitute({k: _lit(v) if isinstance(v, dt.date) else v for k, v in params.items()})
-    raise KeyError(name)
-
-
-def names() -> list[str]:
-    return sorted(list(_REPORT_QUERIES) + list(_PLAIN_QUERIES))
-
 
-_REPORT_QUERIES: dict[str, tuple[str, dict]] = {
+_QUERIES: dict[str, tuple[str, dict]] = {
     "roster_prepared": ("roster_prepared", {}),
     "roster_latest_period": ("roster_prepared", {"latest_only": True}),
     "paid_sales": ("paid_sales", {}),
@@ -110,6 +117,57 @@ _REPORT_QUERIES: dict[str, tuple[str, dict]] = {
     "inactive_followup_list": ("inactive_followup_list", {}),
     "cohort_report_job": ("cohort_report", {}),
     "latest_period_report_job": ("cohort_report", {"latest_only": True}),
+    "report_snapshot_rerun": ("cohort_report", {}),
+    "store_activity_status_all": ("store_activity_status_all", {}),
+    "roster_quality_summary": ("roster_quality_summary", {}),
+    "roster_repeated_slugs": ("roster_repeated_slugs", {}),
+    "roster_slug_mismatch": ("roster_slug_mismatch", {}),
+    "onboarding_lag_by_cohort": ("onboarding_lag_by_cohort", {}),
+    "sales_recap_upsert": ("sales_recap_upsert", {}),
+    "restated_recap_keys": ("restated_recap_keys", {}),
+    "duplicate_store_days": ("duplicate_store_days", {}),
+    "sales_orphan_rows": ("sales_orphan_rows", {}),
+    "recap_lag_distribution": ("recap_lag_distribution", {}),
+    "outlet_activity": ("outlet_activity", {}),
+    "weekly_active_stores": ("weekly_active_stores", {}),
+    "low_sales_streaks": (
+        "low_sales_streaks",
+        {"first": queries.SALES_FIRST, "last": queries.SALES_LAST},
+    ),
+    "trx_anomaly_days": ("trx_anomaly_days", {}),
+    "cohort_monthly_trx": ("cohort_monthly_trx", {}),
+    "cohort_retention_weekly": ("cohort_retention_weekly", {"last": queries.SALES_LAST}),
+    "roster_without_sales": ("roster_without_sales", {}),
+    "payments_deduplicated": ("payments_deduplicated", {}),
+    "new_merchant_extract_job": ("new_merchant_extract_job", {}),
+    "acquisitions_monthly": ("acquisitions_monthly", {}),
+    "plan_mix_by_cohort": ("plan_mix_by_cohort", {}),
+    "renewal_rate_by_cohort": ("renewal_rate_by_cohort", {}),
+    "revenue_monthly_by_plan": ("revenue_monthly_by_plan", {}),
+    "mrr_by_month": ("mrr_by_month", {}),
+    "subscription_expiry_list": ("subscription_expiry_list", {}),
+    "billing_account_stores": ("billing_account_stores", {}),
+    "roster_coverage_gaps": ("roster_coverage_gaps", {}),
+    "roster_payment_mismatch": ("roster_payment_mismatch", {}),
+    "payment_to_onboard_days": ("payment_to_onboard_days", {}),
+    "merchant_status_timeline": ("merchant_status_timeline", {}),
+    "status_changes": ("status_changes", {}),
+    "first_active_day": ("first_active_day", {}),
+    "cohort_activity_trend": ("cohort_activity_trend", {}),
+    "report_history_backfill": ("report_history_backfill", {}),
+    "merchant_identity_groups": ("merchant_identity_groups", {}),
 }
 
-_PLAIN_QUERIES: dict[str, tuple[Path, str, dict]] = {}
+_COMPOSED = {"cohort_report_change": _report_change}
+
+
+def render(name: str) -> str:
+    """Reference SQL of a named query with its default parameters."""
+    if name in _COMPOSED:
+        return _COMPOSED[name]()
+    file, kwargs = _QUERIES[name]
+    return render_file(file, **kwargs)
+
+
+def names() -> list[str]:
+    return sorted(list(_QUERIES) + list(_COMPOSED))
