@@ -523,3 +523,72 @@ def merchant_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_work_dir(spark)
     stores, p, r = _read(spark, tables_dir, "stores", "payments", "roster")
     return identity.identity_groups(stores, p, prepare(r))
+
+
+# --- streaming --------------------------------------------------------------
+
+
+def _stream_run(spark: SparkSession, tables_dir: str, table: str, job: str):
+    from cohortlens.sources.sinks import new_run_dir
+    from cohortlens.streaming.io import read_stream
+
+    root = new_run_dir(spark, job)
+    stream = read_stream(spark, tables_dir, table, file_glob=f"{table}.parquet")
+    return stream, f"{root}/target", f"{root}/_checkpoint"
+
+
+def streaming_recap_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the recap into the current recap table, merging restatements."""
+    from cohortlens.streaming import jobs
+
+    stream, target, ckpt = _stream_run(spark, tables_dir, "daily_sales", "streaming_recap_current")
+    return jobs.recap_current(spark, stream, target, ckpt)
+
+
+def streaming_store_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the recap into running paid totals per store and day."""
+    from cohortlens.streaming import jobs
+
+    stream, target, ckpt = _stream_run(spark, tables_dir, "daily_sales", "streaming_store_day_totals")
+    return jobs.store_day_totals(spark, stream, target, ckpt)
+
+
+def streaming_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the recap into per-day late-arrival counts."""
+    from cohortlens.streaming import jobs
+
+    stream, target, ckpt = _stream_run(spark, tables_dir, "daily_sales", "streaming_late_arrivals")
+    return jobs.late_arrivals(spark, stream, target, ckpt)
+
+
+def streaming_recap_load_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the recap into hourly load figures."""
+    from cohortlens.streaming import jobs
+
+    stream, target, ckpt = _stream_run(spark, tables_dir, "daily_sales", "streaming_recap_load_hourly")
+    return jobs.recap_load_hourly(spark, stream, target, ckpt)
+
+
+def streaming_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream payments into daily invoiced revenue, each invoice once."""
+    from cohortlens.streaming import jobs
+
+    stream, target, ckpt = _stream_run(spark, tables_dir, "payments", "streaming_daily_revenue")
+    return jobs.daily_revenue(spark, stream, target, ckpt)
+
+
+def streaming_first_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream payments into each store's first payment."""
+    from cohortlens.streaming import jobs
+
+    stream, target, ckpt = _stream_run(spark, tables_dir, "payments", "streaming_first_payments")
+    return jobs.first_payments(spark, stream, target, ckpt)
+
+
+def streaming_merchant_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the recap into roster merchants' status for the latest sales day."""
+    from cohortlens.streaming import jobs
+
+    r, stores = _read(spark, tables_dir, "roster", "stores")
+    stream, target, ckpt = _stream_run(spark, tables_dir, "daily_sales", "streaming_merchant_status")
+    return jobs.merchant_status(spark, stream, prepare(r), stores, target, ckpt)

@@ -19,7 +19,7 @@ from string import Template
 
 from cohortlens import queries
 
-_OPS = Path(__file__).parent / "operators"
+_FOLDERS = [Path(__file__).parent / "operators", Path(__file__).parent / "streaming"]
 
 
 def _lit(d: dt.date) -> str:
@@ -27,7 +27,11 @@ def _lit(d: dt.date) -> str:
 
 
 def _read(name: str) -> Template:
-    return Template((_OPS / f"{name}.sql").read_text())
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return Template(path.read_text())
+    raise FileNotFoundError(f"{name}.sql")
 
 
 _MONTHLY_COHORT = (
@@ -48,9 +52,14 @@ def render_file(
     latest_only: bool = False,
     count_by_slug: bool = False,
     empty_as_zero: bool = False,
+    as_of_sql: str | None = None,
     **extra: str,
 ) -> str:
-    """Render one SQL template with its parameters and the shared CTE blocks."""
+    """Render one SQL template with its parameters and the shared CTE blocks.
+
+    ``as_of_sql`` replaces the run date by a SQL expression (for example the
+    latest sales day of the recap).
+    """
     dates = {
         "as_of": _lit(as_of),
         "start": _lit(as_of - dt.timedelta(days=7)),
@@ -59,6 +68,8 @@ def render_file(
         "range_start": _lit(first - dt.timedelta(days=7)),
         "end_date": _lit(as_of),
     }
+    if as_of_sql is not None:
+        dates.update(as_of=f"({as_of_sql})", start=f"(({as_of_sql}) - 7)", end_date=f"({as_of_sql})")
     report_ctes = _read("report_ctes").substitute(
         cohort_expr=_MONTHLY_COHORT if monthly_cohorts else "payment_date",
         daily_source="daily_summed" if sum_duplicate_days else "daily",
@@ -156,6 +167,16 @@ _QUERIES: dict[str, tuple[str, dict]] = {
     "cohort_activity_trend": ("cohort_activity_trend", {}),
     "report_history_backfill": ("report_history_backfill", {}),
     "merchant_identity_groups": ("merchant_identity_groups", {}),
+    "streaming_recap_current": ("streaming_recap_current", {}),
+    "streaming_store_day_totals": ("streaming_store_day_totals", {}),
+    "streaming_late_arrivals": ("streaming_late_arrivals", {}),
+    "streaming_recap_load_hourly": ("streaming_recap_load_hourly", {}),
+    "streaming_daily_revenue": ("streaming_daily_revenue", {}),
+    "streaming_first_payments": ("streaming_first_payments", {}),
+    "streaming_merchant_status": (
+        "streaming_merchant_status",
+        {"as_of_sql": "SELECT max(sales_date) FROM daily_sales"},
+    ),
 }
 
 _COMPOSED = {"cohort_report_change": _report_change}
