@@ -31,24 +31,23 @@ def funnel_metrics(options: ReportOptions = DEFAULT_OPTIONS) -> dict[str, Column
     unless ``count_by_slug``; the other metrics count slugs.  Month labels
     compare as text.
     """
-    onboard = F.col("onboard_month")
     store_key = "url_id" if options.count_by_slug else "store_id"
     z = options.empty_as_zero
 
-    def d(key: str, pred: Column) -> Column:
+    def d(key: str, pred: str) -> Column:
         return guarded_distinct(key, pred, z)
 
     return {
         "acquired": F.count_distinct("url_id"),
-        "support_onboard": d("url_id", onboard.isNotNull()),
-        "regular_onboard": d("url_id", onboard == F.col("cohort")),
-        "late_onboard": d(store_key, onboard > F.col("cohort")),
-        "self_onboard": d("url_id", (F.col("status_product") == "Active") & onboard.isNull()),
-        "active": d(store_key, F.col("status") == "Active"),
-        "non_active": d(store_key, F.col("status") == "Non active"),
-        "active_by_product": d("url_id", F.col("status_product") == "Active"),
-        "non_active_by_product": d("url_id", F.col("status_product") == "Non active"),
-        "not_found": d(store_key, F.col("store_id").isNull()),
+        "support_onboard": d("url_id", "onboard_month IS NOT NULL"),
+        "regular_onboard": d("url_id", "onboard_month = cohort"),
+        "late_onboard": d(store_key, "onboard_month > cohort"),
+        "self_onboard": d("url_id", "status_product = 'Active' AND onboard_month IS NULL"),
+        "active": d(store_key, "status = 'Active'"),
+        "non_active": d(store_key, "status = 'Non active'"),
+        "active_by_product": d("url_id", "status_product = 'Active'"),
+        "non_active_by_product": d("url_id", "status_product = 'Non active'"),
+        "not_found": d(store_key, "store_id IS NULL"),
     }
 
 
@@ -93,7 +92,7 @@ def cohort_active_rate(summary: DataFrame, options: ReportOptions = DEFAULT_OPTI
         .groupBy("cohort")
         .agg(
             F.count_distinct("url_id").alias("acquired"),
-            guarded_distinct(store_key, F.col("status") == "Active", options.empty_as_zero).alias("active"),
+            guarded_distinct(store_key, "status = 'Active'", options.empty_as_zero).alias("active"),
         )
         .select("cohort", "acquired", "active", _pct("active", "acquired").alias("pct_active"))
     )
@@ -116,8 +115,8 @@ def cohort_report_by_channel(
         .groupBy("cohort", "channel")
         .agg(
             F.count_distinct("url_id").alias("acquired"),
-            guarded_distinct("url_id", F.col("onboard_month").isNotNull(), z).alias("support_onboard"),
-            guarded_distinct(store_key, F.col("status") == "Active", z).alias("active"),
+            guarded_distinct("url_id", "onboard_month IS NOT NULL", z).alias("support_onboard"),
+            guarded_distinct(store_key, "status = 'Active'", z).alias("active"),
         )
     )
     groups = F.broadcast(

@@ -131,7 +131,7 @@ def cohort_activity_trend(
     active = (
         _summary_by_date(prepared, timeline, options)
         .groupBy("as_of", "cohort")
-        .agg(guarded_distinct(store_key, F.col("status") == "Active", options.empty_as_zero).alias("active"))
+        .agg(guarded_distinct(store_key, "status = 'Active'", options.empty_as_zero).alias("active"))
     )
     return active.join(acquired, "cohort").select(
         "as_of",
@@ -174,8 +174,8 @@ def report_history(
         _summary_by_date(prepared, timeline, options)
         .groupBy("as_of", "cohort")
         .agg(
-            guarded_distinct(store_key, F.col("status") == "Active", z).alias("active"),
-            guarded_distinct(store_key, F.col("status") == "Non active", z).alias("non_active"),
+            guarded_distinct(store_key, "status = 'Active'", z).alias("active"),
+            guarded_distinct(store_key, "status = 'Non active'", z).alias("non_active"),
         )
     )
     total = F.col("support_onboard") + F.col("self_onboard")
