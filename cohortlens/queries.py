@@ -592,3 +592,48 @@ def streaming_merchant_status(spark: SparkSession, tables_dir: str) -> DataFrame
     r, stores = _read(spark, tables_dir, "roster", "stores")
     stream, target, ckpt = _stream_run(spark, tables_dir, "daily_sales", "streaming_merchant_status")
     return jobs.merchant_status(spark, stream, prepare(r), stores, target, ckpt)
+
+
+# --- models -----------------------------------------------------------------
+
+CHURN_TRAIN_END = dt.date(2024, 3, 23)
+CHURN_PREDICT_DATE = dt.date(2024, 3, 31)
+FORECAST_CUTOFF = dt.date(2024, 3, 24)
+
+
+def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk that each roster merchant is Non active in the window ending on the prediction date."""
+    from cohortlens.operators import models, timeline
+
+    r, sales, stores = _read(spark, tables_dir, "roster", "daily_sales", "stores")
+    prepared = prepare(r)
+    paid = timeline.paid_sales_between(sales, stores, prepared, dt.date(2023, 1, 1), CHURN_PREDICT_DATE)
+    return models.churn_risk(prepared, paid, CHURN_TRAIN_END, CHURN_PREDICT_DATE)
+
+
+def activation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each listed merchant trades actively in its first four weeks."""
+    from cohortlens.operators import models, recap
+
+    r, sales, channels = _read(spark, tables_dir, "roster", "daily_sales", "channels")
+    return models.activation(prepare(r), recap.current_paid_rows(sales), channels)
+
+
+def trx_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-week paid transactions of each recently trading store."""
+    from cohortlens.operators import models, recap
+
+    (sales,) = _read(spark, tables_dir, "daily_sales")
+    return models.trx_forecast(recap.current_paid_rows(sales), FORECAST_CUTOFF)
+
+
+def activity_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments of roster merchants by the shape of their recent daily activity."""
+    from cohortlens.operators import models
+
+    from cohortlens.operators import timeline
+
+    r, sales, stores = _read(spark, tables_dir, "roster", "daily_sales", "stores")
+    prepared = prepare(r)
+    paid = timeline.paid_sales_between(sales, stores, prepared, AS_OF - dt.timedelta(days=27), AS_OF)
+    return models.activity_segments(prepared, paid, AS_OF)
