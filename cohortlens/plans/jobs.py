@@ -99,7 +99,9 @@ def run_cohort_job(
     counts["daily_activity"] = sinks.overwrite(plan.daily_activity, out.daily_activity)
     counts["merchant_summary"] = sinks.overwrite(plan.merchant_summary, out.merchant_summary)
     summary = spark.read.parquet(out.merchant_summary)
-    report = cohort.cohort_report(summary, as_of, options)
+    # The report (one row per cohort) is snapshotted so that the returned
+    # rows stay valid after a later run overwrites the summary.
+    report = cohort.cohort_report(summary, as_of, options).checkpoint(eager=True)
     if replace_snapshot:
         counts["cohort_report"] = sinks.replace_partitions(
             report, out.cohort_report, COHORT_REPORT_COLUMNS, "collection_date"
