@@ -222,9 +222,13 @@ def trx_anomaly_days(current_paid: DataFrame, last_day: Column | dt.date, window
     Each store's daily totals are zero-filled from its first day with a
     current paid row through ``last_day`` (a date, or a scalar-subquery
     column such as the recap's latest sales day); the statistics cover the
-    28 days before each day.  The dense series is generated per store with
-    ``explode(sequence())`` and the window runs per store over at most one
-    row per calendar day.
+    28 days before each day, with the population standard deviation.
+
+    The dense series is generated per store with ``explode(sequence())``.
+    Trailing sums come from running sums of T and T^2 (an incremental
+    window frame) differenced with ``lag``, rather than from a sliding frame
+    that Spark would re-aggregate for every row; the variance is computed
+    from exact integer sums, ``(n * sum(T^2) - sum(T)^2) / n^2``.
     """
     totals = store_day_totals(current_paid).select("store_id", "sales_date", F.col("paid_trx").alias("t"))
     end = F.lit(last_day) if isinstance(last_day, dt.date) else last_day
@@ -233,19 +237,36 @@ def trx_anomaly_days(current_paid: DataFrame, last_day: Column | dt.date, window
         "store_id", "first_day", F.explode(F.sequence("first_day", "last_day")).alias("sales_date")
     )
     series = dense.join(totals, ["store_id", "sales_date"], "left").withColumn("t", F.coalesce("t", F.lit(0)))
-    w = Window.partitionBy("store_id").orderBy("sales_date").rowsBetween(-window_days, -1)
-    stats = series.select(
+    order = Window.partitionBy("store_id").orderBy("sales_date")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = series.select(
         "store_id",
         "first_day",
         "sales_date",
         "t",
-        F.avg("t").over(w).alias("m"),
-        F.stddev_pop("t").over(w).alias("sd"),
+        F.sum("t").over(running).alias("s1"),
+        F.sum(F.col("t") * F.col("t")).over(running).alias("s2"),
+    )
+    n = window_days
+    trailing = cum.select(
+        "store_id",
+        "first_day",
+        "sales_date",
+        "t",
+        (F.lag("s1", 1).over(order) - F.coalesce(F.lag("s1", n + 1).over(order), F.lit(0))).alias("w1"),
+        (F.lag("s2", 1).over(order) - F.coalesce(F.lag("s2", n + 1).over(order), F.lit(0))).alias("w2"),
+    ).where(F.datediff("sales_date", "first_day") >= n)
+    scaled_var = F.lit(n) * F.col("w2") - F.col("w1") * F.col("w1")
+    stats = trailing.select(
+        "store_id",
+        "sales_date",
+        "t",
+        (F.col("w1") / F.lit(float(n))).alias("m"),
+        (F.sqrt(scaled_var.cast("double")) / F.lit(float(n))).alias("sd"),
+        scaled_var.alias("scaled_var"),
     )
     return stats.where(
-        (F.datediff("sales_date", "first_day") >= window_days)
-        & (F.col("sd") > 0)
-        & (F.abs(F.col("t") - F.col("m")) > 3 * F.col("sd"))
+        (F.col("scaled_var") > 0) & (F.abs(F.col("t") - F.col("m")) > 3 * F.col("sd"))
     ).select(
         "store_id",
         "sales_date",

@@ -30,17 +30,20 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_into(spark: SparkSession, updates: DataFrame, target_path: str) -> int:
     """Merge recap rows into the partitioned current table at ``target_path``.
 
-    The merged partitions are checkpointed before the write, so the job
-    never reads a partition it is replacing.  Returns the rows written.
+    When the table exists, the merged partitions are checkpointed before the
+    write, so the job never reads a partition it is replacing.  Rows are
+    range-partitioned by (sales_date, store_id) before writing: each task
+    writes few day folders, and a busy day is still split across tasks.
+    Returns the rows written.
     """
     best = recap.current_recap(updates)
     current = read_current(spark, target_path)
     if current is not None:
         touched = best.select("sales_date").distinct()
         affected = current.join(touched, "sales_date", "left_semi")
-        best = recap.merge_recap(affected, best)
-    merged = best.checkpoint(eager=True)
-    return sinks.replace_partitions(merged, target_path, CURRENT_COLUMNS, "sales_date")
+        best = recap.merge_recap(affected, best).checkpoint(eager=True)
+    laid_out = best.repartitionByRange("sales_date", "store_id")
+    return sinks.replace_partitions(laid_out, target_path, CURRENT_COLUMNS, "sales_date")
 
 
 def run_recap_upsert(spark: SparkSession, source: TableSource, output_root: str) -> DataFrame:
