@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from cohortlens.config import DEFAULT_OPTIONS, ReportOptions
 from cohortlens.functions.aggregates import guarded_distinct
 from cohortlens.functions.numeric import round_half_even
+from cohortlens.session import broadcast_if_small
 from cohortlens.sources.schemas import COHORT_REPORT_COLUMNS, DAY_COLUMNS
 
 
@@ -105,7 +106,8 @@ def cohort_report_by_channel(
 
     The channel is the sheet's channel code trimmed and upper-cased (NULL is
     its own group); its group comes from the channel table when it is known.
-    The channel table is a fixed list of codes, so it is broadcast.
+    The channel table is a short list of codes; it is broadcast after a
+    row-count check.
     """
     store_key = "url_id" if options.count_by_slug else "store_id"
     z = options.empty_as_zero
@@ -119,7 +121,7 @@ def cohort_report_by_channel(
             guarded_distinct(store_key, "status = 'Active'", z).alias("active"),
         )
     )
-    groups = F.broadcast(
+    groups = broadcast_if_small(
         channels.select(F.col("channel_code").alias("channel"), "channel_group").dropDuplicates(["channel"])
     )
     return grouped.join(groups, "channel", "left").select(

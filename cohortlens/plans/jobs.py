@@ -111,11 +111,17 @@ def run_cohort_job(
             report, out.cohort_report, COHORT_REPORT_COLUMNS, "collection_date"
         )
     if export:
+        # Sheet order: the grid by slug and day, the summary by slug, the
+        # report by cohort (range-partitioned sorts, files in order).
         sinks.export_csv(
-            spark.read.parquet(out.daily_activity), f"{out.exports}/daily_activity", SHEET_LABELS["daily_activity"]
+            spark.read.parquet(out.daily_activity).orderBy("url_id", "sales_date"),
+            f"{out.exports}/daily_activity",
+            SHEET_LABELS["daily_activity"],
         )
-        sinks.export_csv(sheet_summary(summary, as_of, options), f"{out.exports}/merchant_summary", {})
-        sinks.export_csv(report, f"{out.exports}/cohort_report", SHEET_LABELS["cohort_report"])
+        sinks.export_csv(
+            sheet_summary(summary.orderBy("url_id"), as_of, options), f"{out.exports}/merchant_summary", {}
+        )
+        sinks.export_csv(report.orderBy("cohort"), f"{out.exports}/cohort_report", SHEET_LABELS["cohort_report"])
     for name, n in counts.items():
         log.info("wrote %s: %d rows", name, n)
     return JobResult(report, out, counts)
