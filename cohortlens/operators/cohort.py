@@ -145,13 +145,14 @@ def product_status_crosstab(summary: DataFrame) -> DataFrame:
     )
 
 
-def top_merchants(summary: DataFrame, k: int = 10) -> DataFrame:
+def top_merchants(summary: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
     """The ``k`` merchants of each cohort with the most paid transactions in the window.
 
     A slug listed several times in a cohort counts once.  Ties go to the
-    smaller slug.  Ranking runs per cohort after a per-slug distinct, and
-    only the top ``k`` of each cohort survive; a cohort's window holds one
-    row per distinct slug of that cohort.
+    smaller slug (binary order).  The ranking is exact and two-staged, so a
+    large cohort is never sorted in one task: the top ``k`` are first taken
+    within each (cohort, slug hash bucket), then among those at most
+    ``k * buckets`` candidates per cohort.
     """
     total = sum((F.col(c) for c in DAY_COLUMNS[1:]), F.col(DAY_COLUMNS[0]))
     per_slug = (
@@ -159,9 +160,17 @@ def top_merchants(summary: DataFrame, k: int = 10) -> DataFrame:
         .select("cohort", "url_id", total.alias("total_trx"), "status")
         .dropDuplicates(["cohort", "url_id"])
     )
-    w = Window.partitionBy("cohort").orderBy(F.col("total_trx").desc(), F.col("url_id").asc())
+    order = [F.col("total_trx").desc(), F.col("url_id").asc()]
+    bucket = F.pmod(F.xxhash64("url_id"), F.lit(buckets))
+    local = Window.partitionBy("cohort", "bucket").orderBy(*order)
+    candidates = (
+        per_slug.withColumn("bucket", bucket)
+        .withColumn("local_rank", F.row_number().over(local))
+        .where(F.col("local_rank") <= k)
+    )
+    overall = Window.partitionBy("cohort").orderBy(*order)
     return (
-        per_slug.withColumn("rank", F.row_number().over(w))
+        candidates.withColumn("rank", F.row_number().over(overall))
         .where(F.col("rank") <= k)
         .select("cohort", "rank", "url_id", "total_trx", "status")
     )
