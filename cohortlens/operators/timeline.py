@@ -104,6 +104,40 @@ def status_changes(timeline: DataFrame) -> DataFrame:
     ).select("url_id", "as_of", "from_status", "to_status")
 
 
+def reactivations(timeline: DataFrame) -> DataFrame:
+    """Run dates on which a merchant turns Active again after a Non active run.
+
+    ``inactive_days`` is the length of the Non active run just before, counted
+    within the timeline's range (a run that started before the range is
+    counted from the range's first day).  Runs are numbered by a running
+    count of status changes per merchant; each merchant's window holds one
+    row per run date.
+    """
+    w = Window.partitionBy("url_id").orderBy("as_of")
+    changed = timeline.select(
+        "url_id",
+        "as_of",
+        "status",
+        F.coalesce((F.lag("status").over(w) != F.col("status")).cast("int"), F.lit(0)).alias("change"),
+    )
+    runs = changed.withColumn("run", F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    lengths = runs.groupBy("url_id", "run").agg(
+        F.min("as_of").alias("start"), F.count(F.lit(1)).alias("days"), F.first("status").alias("status")
+    )
+    previous = lengths.select(
+        "url_id",
+        (F.col("run") + 1).alias("run"),
+        F.col("days").alias("inactive_days"),
+        F.col("status").alias("previous_status"),
+    )
+    return (
+        lengths.where(F.col("status") == "Active")
+        .join(previous, ["url_id", "run"])
+        .where(F.col("previous_status") == "Non active")
+        .select("url_id", F.col("start").alias("as_of"), F.col("inactive_days").cast("int").alias("inactive_days"))
+    )
+
+
 def first_active_day(timeline: DataFrame) -> DataFrame:
     """Per merchant: first run date with status 'Active' and the number of such dates."""
     active = F.col("status") == "Active"

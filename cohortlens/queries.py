@@ -481,6 +481,14 @@ def first_active_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.first_active_day(tl)
 
 
+def merchant_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run dates on which merchants turn Active again, with their preceding inactive days."""
+    from cohortlens.operators import timeline
+
+    _, tl = _timeline(spark, tables_dir)
+    return timeline.reactivations(tl)
+
+
 def cohort_activity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active share of each cohort for every run date of the range."""
     from cohortlens.operators import timeline

@@ -164,6 +164,7 @@ _QUERIES: dict[str, tuple[str, dict]] = {
     "merchant_status_timeline": ("merchant_status_timeline", {}),
     "status_changes": ("status_changes", {}),
     "first_active_day": ("first_active_day", {}),
+    "merchant_reactivations": ("merchant_reactivations", {}),
     "cohort_activity_trend": ("cohort_activity_trend", {}),
     "report_history_backfill": ("report_history_backfill", {}),
     "merchant_identity_groups": ("merchant_identity_groups", {}),
