@@ -147,17 +147,23 @@ def mrr_by_month(payments: DataFrame) -> DataFrame:
     """Monthly recurring revenue: each invoice spread evenly over the months it covers.
 
     Each invoice expands to at most 12 rows (one per covered month), a
-    bounded narrow explode before the monthly aggregate.
+    bounded narrow explode before the monthly aggregate.  Amounts are summed
+    exactly per plan length and divided once, so the result does not depend
+    on the order in which partial sums are combined.
     """
     rows = deduplicated(payments).where(F.col("paid_date").isNotNull()).withColumn("len", plan_months())
     covered = rows.where(F.col("len").isNotNull()).select(
         "store_id",
-        (F.col("amount") / F.col("len")).alias("share"),
+        "amount",
+        "len",
         F.explode(F.sequence(F.lit(0), F.col("len") - 1)).alias("k"),
         F.trunc("paid_date", "month").alias("m0"),
     )
+    monthly_amount = F.coalesce(F.sum(F.when(F.col("len") == 1, F.col("amount"))), F.lit(0))
+    yearly_amount = F.coalesce(F.sum(F.when(F.col("len") == 12, F.col("amount"))), F.lit(0))
     return covered.groupBy(month_label(F.add_months("m0", F.col("k"))).alias("month")).agg(
-        F.sum("share").alias("mrr"), F.count_distinct("store_id").alias("subscribers")
+        (monthly_amount.cast("double") + yearly_amount.cast("double") / F.lit(12.0)).alias("mrr"),
+        F.count_distinct("store_id").alias("subscribers"),
     )
 
 

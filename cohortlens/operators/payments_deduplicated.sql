@@ -1,3 +1,3 @@
 -- One row per invoice (DuckDB SQL).
 WITH ${payments_ctes}
-SELECT invoice_id, invoice_no, store_id, billing_no, plan_code, amount, paid_date, paid_at, channel_code FROM dedup
+SELECT invoice_id, invoice_no, store_id, billing_no, plan_code, amount, paid_date, timezone('UTC', paid_at) AS paid_at, channel_code FROM dedup

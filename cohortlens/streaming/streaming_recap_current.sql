@@ -1,3 +1,3 @@
 -- Final current recap after the stream: latest restatement per key (DuckDB SQL).
 WITH ${recap_ctes}
-SELECT store_id, outlet_id, sales_date, is_paid, trx_count, sales_amount, recap_at FROM cur
+SELECT store_id, outlet_id, sales_date, is_paid, trx_count, sales_amount, timezone('UTC', recap_at) AS recap_at FROM cur
