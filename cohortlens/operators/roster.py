@@ -56,8 +56,9 @@ def prepare_roster(roster: DataFrame, monthly_cohorts: bool = False) -> DataFram
 def latest_period(prepared: DataFrame) -> DataFrame:
     """Rows of the greatest non-NULL period, compared as text; repeats kept.
 
-    The maximum is a scalar subquery over the whole roster, so no rows pass
-    through the driver; rows with a NULL period never qualify.
+    The maximum is a one-row aggregate over the whole roster, semi-joined
+    back on the period, so no rows pass through the driver; rows with a NULL
+    period never qualify.
     """
     latest = prepared.agg(F.max("period").alias("latest_period"))
     return prepared.join(latest, F.col("period") == F.col("latest_period"), "left_semi")
