@@ -19,7 +19,7 @@ from string import Template
 
 from cohortlens import queries
 
-_FOLDERS = [Path(__file__).parent / "operators", Path(__file__).parent / "streaming"]
+_FOLDERS = [Path(__file__).parent / d for d in ("operators", "plans", "streaming")]
 
 
 def _lit(d: dt.date) -> str:
@@ -135,6 +135,7 @@ _QUERIES: dict[str, tuple[str, dict]] = {
     "roster_slug_mismatch": ("roster_slug_mismatch", {}),
     "onboarding_lag_by_cohort": ("onboarding_lag_by_cohort", {}),
     "sales_recap_upsert": ("sales_recap_upsert", {}),
+    "roster_ingest_validated": ("roster_ingest_validated", {}),
     "restated_recap_keys": ("restated_recap_keys", {}),
     "duplicate_store_days": ("duplicate_store_days", {}),
     "sales_orphan_rows": ("sales_orphan_rows", {}),
