@@ -178,6 +178,42 @@ def activity_stats(
     )
 
 
+def activity_stats_from_daily(
+    daily: DataFrame, as_of: dt.date, options: ReportOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """The per-slug statistics of ``activity_stats``, computed from a daily series.
+
+    ``daily`` is the zero-filled series of ``daily_activity`` (one row per
+    paid row, or one zero row per empty day).  Jobs use this on the written
+    series, so the summary derives from the same snapshot as the series.
+    One map-side-combined aggregate per slug.
+    """
+    days = options.window_days(as_of)
+    trx = F.col("trx_count")
+    sums = [F.sum(F.when(F.col("sales_date") == F.lit(d), trx)).alias(f"_d{i}") for i, d in enumerate(days, 1)]
+    per_slug = daily.groupBy("url_id").agg(
+        *sums,
+        F.sum("flag_low_sales").alias("_low"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(trx).alias("_total"),
+    )
+    day_totals = [F.coalesce(F.col(f"_d{i}"), F.lit(0)).cast("bigint") for i in range(1, len(days) + 1)]
+    if options.sum_duplicate_days:
+        low = sum(((t <= options.low_sales_max).cast("bigint") for t in day_totals[1:]),
+                  (day_totals[0] <= options.low_sales_max).cast("bigint"))
+        mean = F.col("_total") / F.lit(float(len(days)))
+    else:
+        low = F.col("_low").cast("bigint")
+        mean = F.col("_total") / F.col("_rows")
+    return per_slug.select(
+        "url_id",
+        *[t.alias(f"day_{i}") for i, t in enumerate(day_totals, 1)],
+        low.alias("low_days"),
+        round_half_even(mean).alias("avg_trx"),
+        F.when(low >= options.inactive_min_low_days, "Non active").otherwise("Active").alias("status"),
+    )
+
+
 def activity_matrix(stats: DataFrame) -> DataFrame:
     """Merchant x day matrix of paid transactions, ``day_1`` the window's first day."""
     return stats.select("url_id", *DAY_COLUMNS)

@@ -1,11 +1,11 @@
 """The batch jobs: daily cohort report, latest-period report, reruns and backfills.
 
-A job reads its sources once: the prepared roster and the paid window sales
-are checkpointed into the shared work folder, and every output is derived
-from those snapshots.  The merchant summary is written first and the cohort
-report is computed from the written table, so the three outputs agree even if
-the sources change while the job runs, and an executor lost late in the job
-never forces a re-read of the sources.
+A job reads its sources once: the prepared roster is checkpointed into the
+shared work folder, the daily series is written first and the merchant
+summary is computed from the written series, and the cohort report from the
+written summary.  The three outputs therefore agree even if the sources change
+while the job runs, and an executor lost late in the job never forces a
+re-read of the sources.
 """
 
 from __future__ import annotations
@@ -88,16 +88,19 @@ def run_cohort_job(
     sales = source.read(spark, "daily_sales")
     stores = source.read(spark, "stores")
 
-    # One reading of each source: snapshot the prepared roster and the paid
-    # window rows (already joined to the directory's slugs).
+    # One reading of each source: the prepared roster is snapshotted, and the
+    # written daily series is the snapshot of the sales and the directory;
+    # the summary is derived from that written table, not from the sources.
     prepared = prepare(roster, options, latest_only).checkpoint(eager=True)
-    paid = activity.paid_sales(sales, stores, prepared, as_of, options).checkpoint(eager=True)
-    plan = build_report(roster, sales, stores, as_of, options, prepared=prepared, paid=paid)
+    plan = build_report(roster, sales, stores, as_of, options, prepared=prepared)
 
     out = JobOutputs(output_root)
     counts: dict[str, int] = {}
     counts["daily_activity"] = sinks.overwrite(plan.daily_activity, out.daily_activity)
-    counts["merchant_summary"] = sinks.overwrite(plan.merchant_summary, out.merchant_summary)
+    daily = spark.read.parquet(out.daily_activity)
+    stats = activity.activity_stats_from_daily(daily, as_of, options)
+    summary_plan = activity.merchant_summary(prepared, stats, options)
+    counts["merchant_summary"] = sinks.overwrite(summary_plan, out.merchant_summary)
     summary = spark.read.parquet(out.merchant_summary)
     # The report (one row per cohort) is snapshotted so that the returned
     # rows stay valid after a later run overwrites the summary.

@@ -118,3 +118,13 @@ def test_repeated_slug_in_one_cohort_can_make_not_onboarded_negative(spark):
     )
     r = plan.cohort_report().first()
     assert (r["acquired"], r["total_onboard"], r["not_onboarded"]) == (1, 2, -1)
+
+
+def test_stats_from_written_series_equal_direct_stats(spark):
+    from cohortlens.operators.activity import activity_stats_from_daily
+    from tests.compare import assert_same, spark_rows
+
+    for options in (ReportOptions(), ReportOptions(sum_duplicate_days=True)):
+        plan = _plan(spark, options)
+        from_daily = activity_stats_from_daily(plan.daily_activity, golden.AS_OF, options)
+        assert_same(spark_rows(from_daily.select(*plan.stats.columns)), spark_rows(plan.stats), str(options))
