@@ -626,6 +626,14 @@ def activation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.activation(prepare(r), recap.current_paid_rows(sales), channels)
 
 
+def channel_activation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load period and channel: listed stores and the share active within four weeks."""
+    from cohortlens.operators import models, recap
+
+    r, sales = _read(spark, tables_dir, "roster", "daily_sales")
+    return models.channel_activation_rate(prepare(r), recap.current_paid_rows(sales))
+
+
 def trx_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-week paid transactions of each recently trading store."""
     from cohortlens.operators import models, recap

@@ -166,6 +166,7 @@ _QUERIES: dict[str, tuple[str, dict]] = {
     "status_changes": ("status_changes", {}),
     "first_active_day": ("first_active_day", {}),
     "merchant_reactivations": ("merchant_reactivations", {}),
+    "channel_activation_rate": ("channel_activation_rate", {}),
     "cohort_activity_trend": ("cohort_activity_trend", {}),
     "report_history_backfill": ("report_history_backfill", {}),
     "merchant_identity_groups": ("merchant_identity_groups", {}),
