@@ -64,3 +64,35 @@ def test_daily_revenue_counts_late_copies_once(spark):
     result = jobs.daily_revenue(spark, read_stream(spark, folder, "payments", max_files_per_trigger=1), target, ckpt)
     expected = duck_rows(reference_sql.render("streaming_daily_revenue"), data_dir("odd"))
     assert_same(spark_rows(result), expected, "daily revenue")
+
+
+def test_store_day_totals_across_batches_and_restart(spark):
+    folder = _land("daily_sales", 3, reverse=True)
+    out = tempfile.mkdtemp(prefix="store-day-")
+    target, ckpt = f"{out}/t", f"{out}/c"
+    jobs.store_day_totals(spark, read_stream(spark, folder, "daily_sales", max_files_per_trigger=1), target, ckpt)
+    _resend(folder, "daily_sales", 2)
+    result = jobs.store_day_totals(
+        spark, read_stream(spark, folder, "daily_sales", max_files_per_trigger=1), target, ckpt
+    )
+    expected = duck_rows(reference_sql.render("streaming_store_day_totals"), data_dir("odd"))
+    assert_same(spark_rows(result), expected, "store-day totals")
+
+
+def test_merchant_status_after_several_batches(spark):
+    from cohortlens.plans.report import prepare
+    from cohortlens.sources.tables import TableSource
+
+    folder = _land("daily_sales", 3)
+    out = tempfile.mkdtemp(prefix="status-")
+    src = TableSource(data_dir("odd"))
+    result = jobs.merchant_status(
+        spark,
+        read_stream(spark, folder, "daily_sales", max_files_per_trigger=1),
+        prepare(src.read(spark, "roster")),
+        src.read(spark, "stores"),
+        f"{out}/t",
+        f"{out}/c",
+    )
+    expected = duck_rows(reference_sql.render("streaming_merchant_status"), data_dir("odd"))
+    assert_same(spark_rows(result), expected, "merchant status")
