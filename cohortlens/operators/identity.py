@@ -46,8 +46,11 @@ def identity_edges(stores: DataFrame, payments: DataFrame, prepared: DataFrame)
         prepared.where(F.col("store_id").isNotNull() & F.col("url_id").isNotNull())
         .select(F.col("url_id").alias("slug"), F.col("store_id").alias("node"))
         .join(known, "node", "left_semi")
-        .join(by_slug_directory.select("slug").distinct(), "slug", "left_semi")
     )
+    # A slug links stores only through a roster row naming it: keep slugs
+    # that have both a listed (known) store id and a directory store.
+    by_slug_roster = by_slug_roster.join(by_slug_directory.select("slug").distinct(), "slug", "left_semi")
+    by_slug_directory = by_slug_directory.join(by_slug_roster.select("slug").distinct(), "slug", "left_semi")
     slug_groups = by_slug_directory.unionByName(by_slug_roster).distinct()
     return _star(billing, "billing_no", "node").unionByName(_star(slug_groups, "slug", "node"))
 

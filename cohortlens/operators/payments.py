@@ -224,25 +224,41 @@ def roster_payment_mismatch(prepared: DataFrame, payments: DataFrame) -> DataFra
     """Roster rows whose invoice is unknown or disagrees with the payment on store or month.
 
     Each roster row gives one row per issue: 'invoice_missing',
-    'store_differs' (both ids present and different) or 'month_differs'
-    (cohort label differs from the payment month, NULLs included).
+    'store_differs' (some matching payment has a store id, the row has one,
+    and they differ) or 'month_differs' (the cohort label differs from the
+    month of some matching payment, NULLs included).  Payments are first
+    summarised per invoice number (store and month ranges, missing dates),
+    so each roster row joins at most one summary row.
     """
+    per_invoice = (
+        invoice_lookup(payments)
+        .withColumn("paid_month", month_label("paid_date"))
+        .groupBy("invoice_no")
+        .agg(
+            F.min("paid_store_id").alias("min_store"),
+            F.max("paid_store_id").alias("max_store"),
+            F.min("paid_month").alias("min_month"),
+            F.max("paid_month").alias("max_month"),
+            F.max(F.col("paid_month").isNull().cast("int")).alias("month_missing"),
+        )
+        .withColumn("matched", F.lit(True))
+    )
     rows = prepared.where(F.col("invoice_no").isNotNull()).select("invoice_no", "url_id", "store_id", "payment_date")
-    joined = rows.join(invoice_lookup(payments).withColumn("matched", F.lit(True)), "invoice_no", "left")
+    joined = rows.join(per_invoice, "invoice_no", "left")
     matched = F.col("matched").isNotNull()
+    store_differs = F.col("store_id").isNotNull() & (
+        (F.col("min_store") != F.col("store_id")) | (F.col("max_store") != F.col("store_id"))
+    )
+    month_differs = (
+        F.col("payment_date").isNull()
+        | (F.col("month_missing") == 1)
+        | (F.col("min_month") != F.col("payment_date"))
+        | (F.col("max_month") != F.col("payment_date"))
+    )
     issues = F.array(
         F.when(~matched, F.lit("invoice_missing")),
-        F.when(
-            matched
-            & F.col("store_id").isNotNull()
-            & F.col("paid_store_id").isNotNull()
-            & (F.col("store_id") != F.col("paid_store_id")),
-            F.lit("store_differs"),
-        ),
-        F.when(
-            matched & ~F.coalesce(F.col("payment_date") == month_label("paid_date"), F.lit(False)),
-            F.lit("month_differs"),
-        ),
+        F.when(matched & F.coalesce(store_differs, F.lit(False)), F.lit("store_differs")),
+        F.when(matched & F.coalesce(month_differs, F.lit(False)), F.lit("month_differs")),
     )
     return joined.select(
         "invoice_no", "url_id", "store_id", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue")
