@@ -9,7 +9,6 @@ merging a batch again after a restart, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import recap
@@ -20,10 +19,8 @@ CURRENT_COLUMNS = ["store_id", "outlet_id", "is_paid", "trx_count", "sales_amoun
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*recap.RECAP_COLUMNS)
-    except AnalysisException:
-        return None
+    current = sinks.read_parquet_if_exists(spark, path)
+    return None if current is None else current.select(*recap.RECAP_COLUMNS)
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, target_path: str) -> int:

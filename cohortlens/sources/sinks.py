@@ -10,6 +10,7 @@ import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,22 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_work_dir(spark).rstrip('/')}/cohortlens/{job}/{dt.date.today():%Y%m%d}-{uuid.uuid4().hex[:12]}"
 
 
+def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    Existence is asked of the path's Hadoop file system (local, HDFS or an
+    object store alike) first, so a missing table is not a failed query.
+    """
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
