@@ -207,3 +207,46 @@ def report_change(now: DataFrame, before: DataFrame) -> DataFrame:
         "pct_active_before",
         round_half_even(F.col("pct_active_now") - F.col("pct_active_before")).alias("pct_active_change"),
     )
+
+
+HISTORY_METRICS = [c for c in COHORT_REPORT_COLUMNS if c not in ("collection_date", "cohort")]
+
+
+def report_history_diff(history: DataFrame) -> DataFrame:
+    """Per cohort, the change of every report metric from the previous snapshot to the latest.
+
+    ``history`` holds report rows of several run dates (``collection_date``),
+    one row per date and cohort.  The latest date and the one before it are
+    scalar subqueries, so only those two snapshots are read further and no
+    rows pass through the driver.  The snapshots are matched on cohort with a
+    full outer join: a cohort in only one of them keeps a row whose changes
+    are NULL, and ``presence`` says which snapshot holds it.  Counts change
+    by plain subtraction; shares are rounded like the report itself.
+    """
+    latest = history.agg(F.max("collection_date")).scalar()
+    previous = history.where(F.col("collection_date") < latest).agg(F.max("collection_date")).scalar()
+
+    def snapshot(date: Column, side: str) -> DataFrame:
+        return history.where(F.col("collection_date") == date).select(
+            F.col("cohort").alias(f"cohort_{side}"), *[F.col(m).alias(f"{m}_{side}") for m in HISTORY_METRICS]
+        )
+
+    now, before = snapshot(latest, "latest"), snapshot(previous, "previous")
+    joined = now.join(before, now["cohort_latest"] == before["cohort_previous"], "full")
+
+    def change(m: str) -> Column:
+        diff = F.col(f"{m}_latest") - F.col(f"{m}_previous")
+        return (round_half_even(diff) if m.startswith("pct_") else diff).alias(f"{m}_change")
+
+    presence = (
+        F.when(F.col("cohort_latest").isNull(), "only_previous")
+        .when(F.col("cohort_previous").isNull(), "only_latest")
+        .otherwise("both")
+    )
+    return joined.select(
+        F.coalesce("cohort_latest", "cohort_previous").alias("cohort"),
+        latest.alias("date_latest"),
+        previous.alias("date_previous"),
+        presence.alias("presence"),
+        *[change(m) for m in HISTORY_METRICS],
+    )

@@ -237,6 +237,15 @@ def report_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cohort_report_history_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort, the change of every report metric between the two latest history snapshots.
+
+    The history is the backfilled report of the default range, so the diff
+    compares the last run date with the one before it.
+    """
+    return cohort.report_history_diff(report_history_backfill(spark, tables_dir))
+
+
 def new_merchant_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract stores first paying in the three months up to the end date."""
     from cohortlens.plans import extract

@@ -102,7 +102,6 @@ def _report_change() -> str:
     )
 
 
-
 _QUERIES: dict[str, tuple[str, dict]] = {
     "roster_prepared": ("roster_prepared", {}),
     "roster_latest_period": ("roster_prepared", {"latest_only": True}),
@@ -182,7 +181,11 @@ _QUERIES: dict[str, tuple[str, dict]] = {
     ),
 }
 
-_COMPOSED = {"cohort_report_change": _report_change}
+def _report_history_diff() -> str:
+    return render_file("cohort_report_history_diff", history=render_file("report_history_backfill"))
+
+
+_COMPOSED = {"cohort_report_change": _report_change, "cohort_report_history_diff": _report_history_diff}
 
 
 def render(name: str) -> str:
