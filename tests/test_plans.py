@@ -1,5 +1,7 @@
 """Physical plan checks: pushdown, pruning, no Python UDFs, no cartesian products."""
 
+import re
+
 import pytest
 
 from cohortlens import queries
@@ -87,3 +89,16 @@ def test_activity_stats_combine_sales_before_the_slug_shuffle(spark):
     assert "partial_sum(CASE WHEN (sales_date" in lines[exchange + 1]
     scans = [x for x in lines if "FileScan" in x and "daily_sales" in x]
     assert len(scans) == 1
+
+
+def test_history_diff_reads_two_date_partitions(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(queries.cohort_report_history_diff(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan, bad
+    # Each snapshot scan is pruned to one date partition by its date subquery.
+    pruned = re.findall(r"PartitionFilters: \[[^\n]*?\(collection_date#\d+ = Subquery subquery#", plan)
+    assert len(pruned) == 2, plan
