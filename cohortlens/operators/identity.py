@@ -7,9 +7,8 @@ store.  Groups are the connected components of these links.
 Links are built as stars (every member of a billing account or slug group
 points at the group's smallest id) rather than as all pairs, so an account
 paying for many stores gives one edge per store.  Components are found by
-iterated min-label propagation with pointer jumping; every iteration is
-checkpointed to the shared checkpoint folder, which cuts the lineage and lets
-a lost executor resume from the last iteration.
+``cohortlens.operators.components``, whose rounds grow with the logarithm of
+the longest chain.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.sources.sinks import shared_work_dir
+from cohortlens.operators.components import connected_components
 
 
 def _star(groups: DataFrame, group_col: str, node_col: str) -> DataFrame:
@@ -55,46 +54,6 @@ def identity_edges(stores: DataFrame, payments: DataFrame, prepared: DataFrame)
     return _star(billing, "billing_no", "node").unionByName(_star(slug_groups, "slug", "node"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 64) -> DataFrame:
-    """(node, component) for every node touched by an edge; component = smallest node id.
-
-    Each round lets every node take the smallest label among its neighbours
-    and then the label of its label (pointer jumping); the loop ends when no
-    label changes.  Only a changed-label count reaches the driver.
-    """
-    shared_work_dir(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label")).select(
-        F.col("src").alias("node"), "label"
-    ).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        offered = (
-            both.join(labels, both["dst"] == labels["node"])
-            .groupBy(both["src"].alias("node"))
-            .agg(F.min("label").alias("offered"))
-        )
-        step = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offered", "label")).alias("label")
-        )
-        parent = step.select(F.col("node").alias("p"), F.col("label").alias("parent_label"))
-        jumped = step.join(parent, step["label"] == parent["p"], "left").select(
-            "node", F.least("label", F.coalesce("parent_label", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_iterations} iterations")
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def identity_groups(stores: DataFrame, payments: DataFrame, prepared: DataFrame) -> DataFrame:
     """Stores in a merchant group of two or more: group id (smallest id) and size."""
     comps = connected_components(identity_edges(stores, payments, prepared))
