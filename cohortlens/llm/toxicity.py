@@ -1,7 +1,7 @@
 """Scoring texts for toxicity by weak supervision.
 
-Voters are lexicon entries: beginnings of words that turn up far more often in
-toxic than in other documents of a labelled sample.  A voter votes "toxic" for
+Voters are lexicon entries: words, and beginnings of longer words, that turn up
+far more often in toxic than in other documents of a labelled sample.  A voter votes "toxic" for
 texts that have such a word.  A generative model estimates from the votes
 alone how often each voter is right in either class, and how voters go
 together, so that several forms of one entry don't count as several votes.
@@ -18,28 +18,30 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.text_arrays import mixed, word_bounds
+from cohortlens.llm.text_arrays import mixed, word_bounds, word_hashes
 
 #: Labelled documents that the voters and the classifier are fitted on, at most.
 MAX_SAMPLE = 20_000
 MAX_VOTERS = 400
-#: Bytes of a word's beginning; shorter words have fewer beginnings.
+#: Bytes of a beginning; only longer words have it.
 BEGINNINGS = range(3, 9)
-#: Least log-likelihood ratio and ratio of frequencies (toxic to other) of a voter.
-MIN_EVIDENCE, MIN_RATIO = 6.0, 8.0
+#: Least ratio of a voter's frequency in toxic texts to that in others.
+MIN_RATIO = 50.0
+#: Voters that correlate less than this, given the label, count as independent: words of one language always do a little.
+MIN_CORRELATION = 0.5
 
 _IS_GAP = np.ones(256, dtype=bool)
 _IS_GAP[[*b"abcdefghijklmnopqrstuvwxyz0123456789", *range(128, 256)]] = False
 _MASKS = {k: np.uint64((1 << (8 * k)) - 1) for k in BEGINNINGS}
 
 
-def beginnings(text: bytes | None) -> np.ndarray:
-    """A number for every beginning of every word, case folded; repeats included."""
+def entries_of(text: bytes | None) -> np.ndarray:
+    """A number for every word and every beginning of it, case folded; repeats included."""
     padded = (text or b"").lower() + bytes(8)
     data = np.frombuffer(padded, dtype=np.uint8)
     starts, ends = word_bounds(data, _IS_GAP)
     eight = np.ndarray(len(data) - 7, dtype="<u8", buffer=padded, strides=(1,))[starts]
-    return np.concatenate([mixed(eight[ends - starts >= k] & mask) for k, mask in _MASKS.items()])
+    return np.concatenate([word_hashes(data, starts, ends), *(mixed(eight[ends - starts > k] & mask) for k, mask in _MASKS.items())])
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class ToxicityModel:
             likely = np.zeros(1 << 16, dtype=bool)
             likely[self.entries >> np.uint64(48)] = True
             for row, text in enumerate(texts):
-                found = beginnings(text)
+                found = entries_of(text)
                 found = found[likely[found >> np.uint64(48)]]
                 at = np.minimum(np.searchsorted(self.entries, found), len(self.entries) - 1)
                 out[row, at[self.entries[at] == found]] = True
@@ -73,8 +75,10 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 def label_posteriors(votes: np.ndarray, rounds: int = 20) -> np.ndarray:
     """The probability that each text (row) is toxic, estimated from the votes without any labels."""
-    votes = votes.astype(np.float64)
-    p = np.where(votes.any(axis=1), 0.9, 0.01)
+    # One more voter votes for texts in which no other finds anything.
+    silent = ~votes.any(axis=1)
+    votes = np.column_stack([votes, silent]).astype(np.float64)
+    p = np.where(silent, 0.01, 0.9)
     for _ in range(rounds):
         share = np.clip(p.mean(), 1e-3, 0.999)
         # How often each voter votes in either class, with a prior that it seldom does.
@@ -84,31 +88,31 @@ def label_posteriors(votes: np.ndarray, rounds: int = 20) -> np.ndarray:
         rest = votes - expected
         spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
         together = np.maximum((rest.T @ rest) / np.outer(spread, spread), 0)
-        together[together < 0.2] = 0
+        together[together < MIN_CORRELATION] = 0
         # Voters that go together beyond what the label explains share one vote.
         alone = 1 / np.maximum(together.sum(axis=1), 1)
-        said = votes @ (alone * np.log(toxic / other)) + (1 - votes) @ (alone * np.log((1 - toxic) / (1 - other)))
-        p = _logistic(said + np.log(share / (1 - share)))
+        # A voter that doesn't vote abstains: it may just not know the text's language.
+        p = _logistic(votes @ (alone * np.log(toxic / other)) + np.log(share / (1 - share)))
     return p
 
 
-def linear_classifier(votes: np.ndarray, labels: np.ndarray, penalty: float = 0.02, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on labels between 0 and 1."""
-    x = np.column_stack([votes, np.ones(len(votes))]).astype(np.float32)
-    w, speed = np.zeros(x.shape[1], dtype=np.float32), np.full(x.shape[1], 1e-6, dtype=np.float32)
-    for _ in range(steps):
-        slope = x.T @ (_logistic(x @ w) - labels).astype(np.float32) + penalty * np.append(w[:-1], 0).astype(np.float32)
-        speed += slope**2
-        w -= 0.5 * slope / np.sqrt(speed)
-    return w[:-1].astype(np.float64), float(w[-1])
+def linear_classifier(votes: np.ndarray, labels: np.ndarray, penalty: float = 0.1, rounds: int = 12) -> tuple[np.ndarray, float]:
+    """Weights and bias of a ridge logistic regression on labels between 0 and 1, by Newton's method."""
+    x = np.column_stack([votes, np.ones(len(votes))])
+    w, ridge = np.zeros(x.shape[1]), penalty * np.eye(x.shape[1])
+    for _ in range(rounds):
+        p = _logistic(x @ w)
+        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (labels - p) - ridge @ w)
+    return w[:-1], float(w[-1])
 
 
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of at most MAX_SAMPLE labelled documents, chosen by a hash of the id."""
+    """(text, toxic) of the distinct texts of at most MAX_SAMPLE labelled documents, chosen by a hash of the id."""
     ids = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_SAMPLE)
     rows = docs.select(F.col("doc_id"), F.col("text").cast("binary").alias("text"))
-    return rows.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    # Copies of one toxic text would make all its words look toxic.
+    return rows.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def _voters(sample: DataFrame) -> np.ndarray:
@@ -116,7 +120,7 @@ def _voters(sample: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(beginnings(t)) for t in batch["text"]]
+            found = [np.unique(entries_of(t)) for t in batch["text"]]
             toxic = np.repeat(batch["toxic"].to_numpy(dtype=bool), [len(f) for f in found])
             entries, at = np.unique(np.concatenate(found), return_inverse=True)
             n = np.bincount(at, minlength=len(entries))
@@ -134,11 +138,15 @@ def _voters(sample: DataFrame) -> np.ndarray:
     # n * KL divergence between the entry's share of toxic texts and that of all texts
     evidence = hits * F.log(hits / n / share) + F.when(rest > 0, rest * F.log(rest / n / (1 - share))).otherwise(0.0)
     ratio = (hits / total["hits"]) / ((rest + 0.5) / (total["n"] - total["hits"]))
+    found = counts.where("entry != 0")
+    sizes = found.groupBy("n").count().toPandas().sort_values("n", ascending=False)
     best = (
-        counts.where((F.col("entry") != 0) & (hits > 0)).withColumn("evidence", evidence)
-        .where((F.col("evidence") >= MIN_EVIDENCE) & (ratio >= MIN_RATIO))
+        found.where(hits > 0).withColumn("evidence", evidence).where(ratio >= MIN_RATIO)
         .orderBy(F.desc("evidence"), "entry").limit(MAX_VOTERS).toPandas()
     )
+    # Among m entries as frequent as this one, chance alone gives one with an evidence of log(m).
+    as_frequent = dict(zip(sizes["n"], sizes["count"].cumsum()))
+    best = best[best["evidence"] > np.log(best["n"].map(as_frequent).astype(float))]
     return np.sort(best["entry"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
