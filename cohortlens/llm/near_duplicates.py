@@ -5,14 +5,18 @@ smoothed inverse document frequency.  Improved consistent weighted sampling
 draws ``SAMPLES`` shingles from it, such that two documents draw the same with
 a probability equal to their weighted Jaccard similarity.  Documents that
 agree on all samples of a band meet in a bucket.  There each document is
-compared with the bucket's leader by exact weighted Jaccard similarity;
-buckets whose members are not yet all linked get a new leader, until every
-pair of a bucket is either compared or already in one class.
+compared with the bucket's leader by exact weighted Jaccard similarity, and
+those that differ from it with a leader of their own, ``LEADERS`` times.
+
+Two copies that resemble each other more than the text they come from share
+changes to it.  Samples of these changes bring them into buckets of their own,
+apart from the many copies that lack them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,10 +31,12 @@ from cohortlens.sources.sinks import shared_work_dir
 SHINGLE_WORDS = 5
 BANDS, BAND_SIZE = 12, 3
 SAMPLES = BANDS * BAND_SIZE
+#: Leaders that a document is compared with in each bucket, at most.
+LEADERS = 3
 #: Document frequencies are counted in this many cells; shingles that share a cell share a weight.
 FREQUENCY_CELLS = 1 << 18
-#: Keeps the weight of a shingle that most documents have at about two thirds of a rare one's.
-SMOOTHING = 100
+#: Keeps the weight of a shingle that most documents have at over nine tenths of a rare one's.
+SMOOTHING = 1000
 
 _rng = np.random.default_rng(11)
 _MULTIPLIERS = _rng.integers(1, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,7 +111,7 @@ def inverse_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def _buckets(docs: DataFrame, idf, text_col: str) -> DataFrame:
-    """(bucket, key): each distinct text in its bucket of every band, where another text is, too."""
+    """(bucket, key, met): each distinct text in its buckets that hold other texts, and the sum of their sizes."""
 
     def banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bands = np.arange(BANDS, dtype=np.uint64)
@@ -122,8 +128,11 @@ def _buckets(docs: DataFrame, idf, text_col: str) -> DataFrame:
     text = F.col(text_col)
     rows = docs.where(text.isNotNull()).select(text_key(text).alias("key"), text.cast("binary").alias("text"))
     members = rows.mapInPandas(banded, "key long, bucket long").distinct().checkpoint()
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    return members.join(shared, "bucket", "left_semi")
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = members.join(sizes, "bucket").checkpoint()
+    # An original meets its copies in more buckets than they meet each other in.
+    met = shared.groupBy("key").agg(F.sum("n").alias("met"))
+    return shared.select("bucket", "key").join(met, "key").checkpoint()
 
 
 def windows_of_rows(rows: np.ndarray) -> np.ndarray:
@@ -155,32 +164,19 @@ def near_duplicate_links(docs: DataFrame, threshold: float = 0.8, text_col: str
     spark = docs.sparkSession
     shared_work_dir(spark)
     idf = spark.sparkContext.broadcast(inverse_frequencies(docs, text_col))
-    members = _buckets(docs, idf, text_col).checkpoint()
+    members = _buckets(docs, idf, text_col)
     texts = texts_of(docs, members.select("key"), text_col).checkpoint()
-    links = spark.createDataFrame([], "src long, dst long")
-    classes = spark.createDataFrame([], "node long, component long")
-    while True:
-        # A bucket is open while its members that were not its leader yet lie in more than one class.
-        placed = members.join(classes, members["key"] == classes["node"], "left").select(
-            "bucket", "key", F.coalesce("component", "key").alias("class")
-        )
-        by_class = placed.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"))
-        # The leader comes from the smallest class, which leaves the fewest leaders to try.
+    links = []
+    for _ in range(LEADERS):
         leaders = (
-            by_class.groupBy("bucket")
-            .agg(F.count(F.lit(1)).alias("classes"), F.min(F.struct("n", "key", "class")).alias("leader"))
-            .where("classes > 1")
-            .select("bucket", F.col("leader.key").alias("leader"), F.col("leader.class").alias("leader_class"))
+            members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("met", "key")).alias("best"))
+            .where("n > 1").select("bucket", F.col("best.key").alias("leader"))
         )
-        placed = placed.join(leaders, "bucket").checkpoint()
-        pairs = placed.where(F.col("class") != F.col("leader_class")).select(F.col("key").alias("src"), F.col("leader").alias("dst")).distinct()
-        if placed.isEmpty():
-            return classes
-        found = _alike(pairs, texts, idf, threshold).checkpoint()
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            classes = connected_components(links)
-        members = placed.where(F.col("key") != F.col("leader")).select("bucket", "key")
+        asked = members.join(leaders, "bucket").where("key != leader").checkpoint()
+        pairs = asked.select(F.col("key").alias("src"), F.col("leader").alias("dst")).distinct()
+        links.append(_alike(pairs, texts, idf, threshold).checkpoint())
+        members = asked.join(links[-1], (F.col("key") == F.col("src")) & (F.col("leader") == F.col("dst")), "left_anti").select("bucket", "key", "met")
+    return connected_components(reduce(DataFrame.unionByName, links))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
