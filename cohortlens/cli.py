@@ -5,6 +5,11 @@
     cohortlens.cli extract  --tables DIR --out DIR [--end-date DATE] [--months 3]
     cohortlens.cli query    NAME --tables DIR --out DIR
 
+Single tables may come from elsewhere: ``--table roster=/sheets/roster.csv`` (a
+CSV export, a Parquet folder or ``table:NAME`` of the catalog) and, with
+``--jdbc-url URL``, ``--jdbc-table daily_sales=recap``.  ``report`` carries all
+columns of the roster into the merchant summary.
+
 The run date defaults to today, resolved once per run.  ``query`` writes the
 named query of ``cohortlens.queries`` (with its default parameters) as
 Parquet.
@@ -25,6 +30,18 @@ def _date(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
+def _named(text: str) -> tuple[str, str]:
+    name, found, value = text.partition("=")
+    if not found:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
+def _source(args: argparse.Namespace) -> TableSource:
+    jdbc = {name: {"url": args.jdbc_url, "dbtable": table} for name, table in args.jdbc_table}
+    return TableSource(args.tables, tables=dict(args.table), jdbc=jdbc, keep_extra=frozenset(["roster"]))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cohortlens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -32,7 +49,11 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         if name == "query":
             p.add_argument("name")
-        p.add_argument("--tables", required=True, help="folder with one <table>.parquet per input table")
+        p.add_argument("--tables", required=name == "query", help="folder with one <table>.parquet per input table")
+        if name != "query":
+            p.add_argument("--table", type=_named, action="append", default=[], metavar="NAME=LOCATION")
+            p.add_argument("--jdbc-url", help="database of the tables named by --jdbc-table")
+            p.add_argument("--jdbc-table", type=_named, action="append", default=[], metavar="NAME=DBTABLE")
         p.add_argument("--out", required=True, help="output folder of this job")
         p.add_argument("--checkpoint-dir", help="shared folder for snapshots, when the session has none")
         if name == "report":
@@ -47,9 +68,11 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--end-date", type=_date, default=dt.date.today())
             p.add_argument("--months", type=int, default=3)
     args = parser.parse_args(argv)
+    if args.command != "query" and args.jdbc_table and not args.jdbc_url:
+        parser.error("--jdbc-table needs --jdbc-url")
     logging.basicConfig(level=logging.INFO)
     spark = build_session(checkpoint_dir=args.checkpoint_dir)
-    source = TableSource(args.tables)
+    source = None if args.command == "query" else _source(args)
     if args.command == "report":
         from cohortlens.plans.jobs import run_cohort_job
 

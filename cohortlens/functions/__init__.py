@@ -2,7 +2,6 @@
 
 from cohortlens.functions.aggregates import guarded_distinct
 from cohortlens.functions.dates import (
-    add_months_clamped,
     cohort_month,
     month_label,
     parse_day_first,
@@ -10,7 +9,6 @@ from cohortlens.functions.dates import (
 from cohortlens.functions.numeric import round_half_even
 
 __all__ = [
-    "add_months_clamped",
     "cohort_month",
     "guarded_distinct",
     "month_label",

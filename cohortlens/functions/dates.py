@@ -54,13 +54,3 @@ def is_month_label(text: Column | str) -> Column:
         t.rlike(MONTH_SHAPE) & F.try_to_date(t, "yyyy-MM").isNotNull(),
         F.lit(False),
     )
-
-
-def add_months_clamped(day: Column | str, months: Column | int) -> Column:
-    """Shift a date by whole months, clamping the day to the month's end.
-
-    Spark's ``add_months`` already clamps (31 Jan + 1 month = 29 Feb in a leap
-    year), which is the calendar rule subscriptions use.
-    """
-    m = F.lit(months) if isinstance(months, int) else months
-    return F.add_months(_col(day), m)

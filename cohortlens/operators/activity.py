@@ -40,11 +40,8 @@ SUMMARY_ROSTER_COLUMNS = [
 ]
 
 
-def window_sales(
-    sales: DataFrame, as_of: dt.date, options: ReportOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """Paid recap rows of the activity window (both ends inclusive)."""
-    start, end = options.window(as_of)
+def paid_rows(sales: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Paid recap rows of known store ids from ``start`` to ``end`` (both ends inclusive)."""
     return sales.where(
         (F.col("is_paid") == 1)
         & (F.col("sales_date") >= F.lit(start))
@@ -53,24 +50,44 @@ def window_sales(
     )
 
 
-def paid_sales(
-    sales: DataFrame,
-    stores: DataFrame,
-    prepared: DataFrame,
-    as_of: dt.date,
-    options: ReportOptions = DEFAULT_OPTIONS,
+#: Parts that the rows of one store are spread over when they are joined with the roster.
+STORE_PARTS = 16
+
+
+def paid_sales_between(
+    sales: DataFrame, stores: DataFrame, prepared: DataFrame, start: dt.date, end: dt.date
 ) -> DataFrame:
-    """Paid rows of roster stores in the window, labelled with the store's current slug.
+    """Paid rows of roster stores from ``start`` to ``end``, labelled with the store's current slug.
 
     A row qualifies when its store id is the non-NULL store id of some
     roster row (rows without a slug included).  Every qualifying row is kept
     as it is, nothing summed; the slug comes from the store directory and is
     NULL for stores it does not know.
+
+    Roster ids and slugs make one small lookup table, which is repeated for
+    each of ``STORE_PARTS`` parts of a store; the outlet decides a row's part.
+    So the rows of a franchise store with thousands of outlets go to many
+    tasks, and the sales are shuffled once.
     """
+    part = F.pmod(F.xxhash64("outlet_id", "sales_date"), F.lit(STORE_PARTS)).cast("int")
+    rows = paid_rows(sales, start, end).withColumn("part", part)
     roster_ids = prepared.where(F.col("store_id").isNotNull()).select("store_id").distinct()
-    selected = window_sales(sales, as_of, options).join(roster_ids, "store_id", "left_semi")
     directory = stores.select(F.col("id").alias("store_id"), "url_id")
-    return selected.join(directory, "store_id", "left").select("url_id", "sales_date", "trx_count")
+    lookup = roster_ids.join(directory, "store_id", "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(STORE_PARTS - 1)))
+    )
+    return rows.join(lookup, ["store_id", "part"]).select("url_id", "sales_date", "trx_count")
+
+
+def paid_sales(
+    sales: DataFrame,
+    stores: DataFrame,
+    prepared: DataFrame,
+    as_of: dt.date,
+    options: ReportOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """``paid_sales_between`` for the activity window of ``as_of`` (both ends inclusive)."""
+    return paid_sales_between(sales, stores, prepared, *options.window(as_of))
 
 
 def roster_slugs(prepared: DataFrame) -> DataFrame:
@@ -92,32 +109,36 @@ def date_spine(
     )
 
 
-def daily_activity(
-    spine: DataFrame, paid: DataFrame, options: ReportOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """Zero-filled daily series with a low-sales flag.
+def traded_days(spine: DataFrame, paid: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """One row for each paid row on a spine merchant-day; NULL counts become 0, negative corrections are kept."""
+    matched = paid.join(spine, ["url_id", "sales_date"], "left_semi")
+    return _flagged(matched, F.coalesce("trx_count", F.lit(0)), options)
 
-    Each paid row on a spine merchant-day gives one row (NULL counts become
-    0, negative corrections are kept); a merchant-day without paid rows gives
-    one row with 0.  Several rows of one merchant-day stay separate.
 
-    Written as (paid rows semi-joined to the spine) union (spine days
-    anti-joined to the distinct paid keys) rather than one outer join: the
-    skewed side is then always the side Spark's adaptive skew handling can
-    split, and the anti join only sees pre-aggregated keys.
-    """
+def idle_days(spine: DataFrame, traded: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """One row with 0 for each spine merchant-day without a row in ``traded``."""
     keys = ["url_id", "sales_date"]
-    matched = paid.join(spine, keys, "left_semi").select(
-        "url_id", "sales_date", F.coalesce("trx_count", F.lit(0)).cast("bigint").alias("trx_count")
-    )
-    missing = spine.join(paid.select(*keys).distinct(), keys, "left_anti").select(
-        "url_id", "sales_date", F.lit(0).cast("bigint").alias("trx_count")
-    )
-    return matched.unionByName(missing).withColumn(
+    return _flagged(spine.join(traded.select(*keys).distinct(), keys, "left_anti"), F.lit(0), options)
+
+
+def _flagged(rows: DataFrame, trx: Column, options: ReportOptions) -> DataFrame:
+    return rows.select("url_id", "sales_date", trx.cast("bigint").alias("trx_count")).withColumn(
         "flag_low_sales", (F.col("trx_count") <= options.low_sales_max).cast("int")
     )
 
 
+def daily_activity(
+    spine: DataFrame, paid: DataFrame, options: ReportOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Zero-filled daily series with a low-sales flag: ``traded_days`` and ``idle_days``.
+
+    Several rows of one merchant-day stay separate.  Two joins rather than one
+    outer join: the skewed side is then always the side Spark's adaptive skew
+    handling can split, and the anti join only sees pre-aggregated keys.
+    """
+    return traded_days(spine, paid, options).unionByName(idle_days(spine, paid, options))
+
+
 def _day_aggregates(days: list[dt.date], options: ReportOptions) -> list[Column]:
     trx = F.coalesce(F.col("trx_count"), F.lit(0))
     aggs = []
@@ -148,7 +169,8 @@ def activity_stats(
     days = options.window_days(as_of)
     n = len(days)
     slugs = roster_slugs(prepared)
-    per_slug = paid.join(slugs, "url_id", "left_semi").groupBy("url_id").agg(*_day_aggregates(days, options))
+    # Summed before the join: rows of one slug are combined in every task first.
+    per_slug = paid.groupBy("url_id").agg(*_day_aggregates(days, options))
     joined = slugs.join(per_slug, "url_id", "left")
 
     day_totals = [F.coalesce(F.col(f"_trx_{i}"), F.lit(0)).cast("bigint") for i in range(1, n + 1)]
@@ -251,19 +273,6 @@ def merchant_summary(
     )
 
 
-def store_day_totals(current_paid: DataFrame) -> DataFrame:
-    """T(store, day): the day's paid transactions over all outlets, NULL as 0.
-
-    ``current_paid`` holds the current (latest restatement) paid recap rows.
-    The sum is combined map-side, so a store with thousands of outlets sends
-    one partial row per task to the shuffle.
-    """
-    return current_paid.groupBy("store_id", "sales_date").agg(
-        F.sum(F.coalesce("trx_count", F.lit(0))).alias("trx_total"),
-        F.count(F.lit(1)).alias("outlet_rows"),
-    )
-
-
 def store_activity_status(
     stores: DataFrame,
     current_paid: DataFrame,
@@ -278,7 +287,7 @@ def store_activity_status(
     """
     days = options.window_days(as_of)
     n = len(days)
-    in_window = window_sales(current_paid, as_of, options)
+    in_window = paid_rows(current_paid, *options.window(as_of))
     per_day = in_window.groupBy("store_id", "sales_date").agg(
         F.sum(F.coalesce("trx_count", F.lit(0))).alias("t")
     )

@@ -23,21 +23,6 @@ from cohortlens.operators.cohort import funnel_metrics
 from cohortlens.sources.schemas import COHORT_REPORT_COLUMNS
 
 
-def paid_sales_between(
-    sales: DataFrame, stores: DataFrame, prepared: DataFrame, start: dt.date, end: dt.date
-) -> DataFrame:
-    """Paid rows of roster stores from ``start`` to ``end``, labelled with the directory slug."""
-    roster_ids = prepared.where(F.col("store_id").isNotNull()).select("store_id").distinct()
-    rows = sales.where(
-        (F.col("is_paid") == 1)
-        & (F.col("sales_date") >= F.lit(start))
-        & (F.col("sales_date") <= F.lit(end))
-        & F.col("store_id").isNotNull()
-    ).join(roster_ids, "store_id", "left_semi")
-    directory = stores.select(F.col("id").alias("store_id"), "url_id")
-    return rows.join(directory, "store_id", "left").select("url_id", "sales_date", "trx_count")
-
-
 def status_timeline(
     prepared: DataFrame,
     paid: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_OPTIONS, ReportOptions
-from cohortlens.operators import timeline
+from cohortlens.operators import activity, timeline
 from cohortlens.plans.report import prepare
 from cohortlens.sources import sinks
 from cohortlens.sources.schemas import COHORT_REPORT_COLUMNS
@@ -35,13 +35,13 @@ def run_backfill(
     sales = source.read(spark, "daily_sales")
     stores = source.read(spark, "stores")
     prepared = prepare(roster, options).checkpoint(eager=True)
-    paid = timeline.paid_sales_between(
+    paid = activity.paid_sales_between(
         sales, stores, prepared, first - dt.timedelta(days=options.lookback_days), last
-    ).checkpoint(eager=True)
+    )
     tl = timeline.status_timeline(prepared, paid, first, last, options)
-    history = timeline.report_history(prepared, tl, options)
+    history = timeline.report_history(prepared, tl, options).checkpoint(eager=True)
     path = f"{history_root}/cohort_report"
-    sinks.replace_partitions(history, path, COHORT_REPORT_COLUMNS, "collection_date")
+    sinks.replace_partitions(history, path, COHORT_REPORT_COLUMNS, "collection_date", [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
     return (
         spark.read.parquet(path)
         .where((F.col("collection_date") >= F.lit(first)) & (F.col("collection_date") <= F.lit(last)))

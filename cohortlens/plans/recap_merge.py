@@ -35,8 +35,7 @@ def merge_into(spark: SparkSession, updates: DataFrame, target_path: str) -> int
     best = recap.current_recap(updates)
     current = read_current(spark, target_path)
     if current is not None:
-        touched = best.select("sales_date").distinct()
-        affected = current.join(touched, "sales_date", "left_semi")
+        affected = current.where(sinks.in_partitions_of(recap.keyed_rows(updates), "sales_date"))
         best = recap.merge_recap(affected, best).checkpoint(eager=True)
     laid_out = best.repartitionByRange("sales_date", "store_id")
     return sinks.replace_partitions(laid_out, target_path, CURRENT_COLUMNS, "sales_date")

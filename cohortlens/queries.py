@@ -463,7 +463,7 @@ def _timeline(spark: SparkSession, tables_dir: str, first=RANGE_FIRST, last=RANG
 
     r, sales, stores = _read(spark, tables_dir, "roster", "daily_sales", "stores")
     prepared = prepare(r, options)
-    paid = timeline.paid_sales_between(sales, stores, prepared, first - dt.timedelta(days=options.lookback_days), last)
+    paid = activity.paid_sales_between(sales, stores, prepared, first - dt.timedelta(days=options.lookback_days), last)
     return prepared, timeline.status_timeline(prepared, paid, first, last, options)
 
 
@@ -545,11 +545,15 @@ def merchant_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_run(spark: SparkSession, tables_dir: str, table: str, job: str):
-    from cohortlens.sources.sinks import new_run_dir
+    from cohortlens.sources.sinks import is_folder, new_run_dir
     from cohortlens.streaming.io import read_stream
 
     root = new_run_dir(spark, job)
-    stream = read_stream(spark, tables_dir, table, file_glob=f"{table}.parquet")
+    path = f"{tables_dir}/{table}.parquet"
+    if is_folder(spark, path):
+        stream = read_stream(spark, path, table)
+    else:
+        stream = read_stream(spark, tables_dir, table, file_glob=f"{table}.parquet")
     return stream, f"{root}/target", f"{root}/_checkpoint"
 
 
@@ -623,7 +627,7 @@ def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     r, sales, stores = _read(spark, tables_dir, "roster", "daily_sales", "stores")
     prepared = prepare(r)
-    paid = timeline.paid_sales_between(sales, stores, prepared, dt.date(2023, 1, 1), CHURN_PREDICT_DATE)
+    paid = activity.paid_sales_between(sales, stores, prepared, dt.date(2023, 1, 1), CHURN_PREDICT_DATE)
     return models.churn_risk(prepared, paid, CHURN_TRAIN_END, CHURN_PREDICT_DATE)
 
 
@@ -659,5 +663,5 @@ def activity_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     r, sales, stores = _read(spark, tables_dir, "roster", "daily_sales", "stores")
     prepared = prepare(r)
-    paid = timeline.paid_sales_between(sales, stores, prepared, AS_OF - dt.timedelta(days=27), AS_OF)
+    paid = activity.paid_sales_between(sales, stores, prepared, AS_OF - dt.timedelta(days=27), AS_OF)
     return models.activity_segments(prepared, paid, AS_OF)

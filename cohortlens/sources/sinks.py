@@ -11,8 +11,9 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -55,6 +56,20 @@ def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one with ``schema`` when nothing has been written there yet."""
+    found = read_parquet_if_exists(spark, path)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of its file system."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -80,12 +95,15 @@ def append_by_name(df: DataFrame, path: str, columns: list[str], partition_by: s
     return int(obs.get["rows"])
 
 
-def replace_partitions(df: DataFrame, path: str, columns: list[str], partition_by: str) -> int:
-    """Overwrite only the partitions present in ``df``; other partitions stay.
+def replace_partitions(
+    df: DataFrame, path: str, columns: list[str], partition_by: str, replaced: list[dt.date] | None = None
+) -> int:
+    """Overwrite the partitions present in ``df`` and those of ``replaced``; other partitions stay.
 
     Spark stages the new files and swaps whole partitions at commit, so a
     run stopped part-way leaves the previous partition contents, and running
-    again with the same rows gives the same table.
+    again with the same rows gives the same table.  A partition of ``replaced``
+    without new rows is overwritten with no rows.
     """
     counted, obs = _counted(df.select(*columns), "replace")
     (
@@ -95,9 +113,26 @@ def replace_partitions(df: DataFrame, path: str, columns: list[str], partition_b
         .format("parquet")
         .save(path)
     )
+    if replaced:
+        new = {r[0] for r in df.select(partition_by).distinct().collect()}
+        nothing = df.select(*columns).drop(partition_by).limit(0)
+        for value in replaced:
+            if value not in new:
+                nothing.write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
     return int(obs.get["rows"])
 
 
+def in_partitions_of(changes: DataFrame, column: str) -> Column:
+    """A filter for the partitions that ``changes`` touches.
+
+    Their values, as few as there are partitions, become literals, so that a
+    scan with this filter opens these partitions only.
+    """
+    values = [r[0] for r in changes.select(column).distinct().collect()]
+    touched = F.col(column).isin([v for v in values if v is not None])
+    return touched | F.col(column).isNull() if None in values else touched
+
+
 def export_csv(df: DataFrame, path: str, labels: dict[str, str]) -> int:
     """Write ``df`` as CSV files with a header row, columns renamed to sheet labels.
 

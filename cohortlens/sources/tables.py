@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 from cohortlens.sources.schemas import TABLES
 
 
-def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, name: str = "table", keep_extra: bool = False) -> DataFrame:
     """Select the declared columns by name and cast them to their declared types.
 
     Missing required columns raise a ``ValueError`` naming the table; extra
-    columns are dropped.  Ids exported as floating point text (``'101.0'``)
+    columns are dropped, or follow the declared ones with ``keep_extra``.  Ids exported as floating point text (``'101.0'``)
     are read through a decimal so that they still become integers.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
@@ -39,7 +39,13 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
             cols.append(c.try_cast("decimal(38,6)").try_cast(f.dataType).alias(f.name))
         else:
             cols.append(c.try_cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    declared = {f.name for f in schema.fields}
+    return df.select(*cols, *[F.col(f"`{c}`") for c in df.columns if keep_extra and c not in declared])
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A sheet's CSV export as text columns: a header row, quoted cells that may hold commas, quotes and line breaks."""
+    return spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, multiLine=True, escape='"')
 
 
 @dataclass(frozen=True)
@@ -50,13 +56,16 @@ class TableSource:
     table, or ``fmt`` names another file format Spark reads (``csv`` files
     need a header row).  ``tables`` overrides the location of single tables:
     a path, a catalog table name prefixed with ``table:``, or a JDBC spec
-    given through ``jdbc``.
+    given through ``jdbc``.  A path in ``tables`` that ends in ``.csv`` is
+    read as CSV whatever ``fmt`` is.  ``keep_extra`` names tables whose
+    undeclared columns are kept.
     """
 
     root: str | None = None
     fmt: str = "parquet"
     tables: dict[str, str] = field(default_factory=dict)
     jdbc: dict[str, dict] = field(default_factory=dict)
+    keep_extra: frozenset[str] = frozenset()
 
     def path(self, name: str) -> str:
         if name in self.tables:
@@ -72,11 +81,11 @@ class TableSource:
         location = self.path(name)
         if location.startswith("table:"):
             raw = spark.read.table(location[len("table:") :])
-        elif self.fmt == "csv" and name not in self.tables:
-            raw = spark.read.csv(location, header=True, schema=None, inferSchema=False)
+        elif self.fmt == "csv" or location.endswith(".csv"):
+            raw = read_csv(spark, location)
         else:
             raw = spark.read.format(self.fmt).load(location)
-        return conform(raw, schema, name)
+        return conform(raw, schema, name, keep_extra=name in self.keep_extra)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -119,7 +128,7 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     """The onboarding sheet exported as CSV with a header row.
 
     Every cell is read as text first and then cast by name, so a sheet export
-    that writes ids as ``101.0`` or leaves cells blank still loads.
+    that writes ids as ``101.0`` or leaves cells blank still loads.  Columns
+    that the sheet has besides the declared ones are kept.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False)
-    return conform(raw, TABLES["roster"], "roster")
+    return conform(read_csv(spark, path), TABLES["roster"], "roster", keep_extra=True)

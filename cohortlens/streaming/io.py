@@ -49,16 +49,14 @@ def merge_by_key(
     mode aggregate does), so replaying it is harmless.  Only the partitions
     the changes touch are read, merged and replaced; keys compare NULL-safe.
     """
-    merged = changes
+    changes = merged = changes.checkpoint(eager=True)
     current = read_if_exists(spark, target)
     if current is not None:
         current = current.select(*changes.columns)
-        touched = changes.select(partition_col).distinct()
-        affected = current.join(touched, partition_col, "left_semi")
+        affected = current.where(sinks.in_partitions_of(changes, partition_col))
         cond = [affected[k].eqNullSafe(changes[k]) for k in key]
         kept = affected.join(changes.select(*key), cond, "left_anti")
-        merged = kept.unionByName(changes)
-    merged = merged.checkpoint(eager=True)
+        merged = kept.unionByName(changes).checkpoint(eager=True)
     return sinks.replace_partitions(merged, target, merged.columns, partition_col)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import DEFAULT_OPTIONS, ReportOptions
 from cohortlens.functions.numeric import round_half_even
 from cohortlens.operators import recap
-from cohortlens.plans.recap_merge import merge_into
+from cohortlens.plans.recap_merge import merge_into, read_current
 from cohortlens.sources import sinks
 from cohortlens.streaming.io import bucket, merge_by_key, run_to_completion
 
@@ -32,7 +32,7 @@ def recap_current(spark: SparkSession, stream: DataFrame, target: str, checkpoin
         merge_into(spark, batch, target)
 
     run_to_completion(stream, checkpoint, "append", merge, "recap_current")
-    return spark.read.parquet(target).select(*recap.RECAP_COLUMNS)
+    return sinks.read_parquet_or_empty(spark, target, stream.schema).select(*recap.RECAP_COLUMNS)
 
 
 def store_day_totals(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -47,15 +47,18 @@ def store_day_totals(spark: SparkSession, stream: DataFrame, target: str, checkp
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_into(spark, batch, current_path)
-        touched = recap.keyed_rows(batch).select("sales_date").distinct()
-        current = spark.read.parquet(current_path).join(touched, "sales_date", "left_semi")
+        current = read_current(spark, current_path)
+        if current is None:
+            return
+        current = current.where(sinks.in_partitions_of(recap.keyed_rows(batch), "sales_date"))
         totals = recap.store_day_totals(current.where(F.col("is_paid") == 1)).select(
             "store_id", "paid_trx", "outlets", "sales_date"
         )
         sinks.replace_partitions(totals.checkpoint(eager=True), target, totals.columns, "sales_date")
 
     run_to_completion(stream, checkpoint, "append", merge, "store_day_totals")
-    return spark.read.parquet(target).select("store_id", "sales_date", "paid_trx", "outlets")
+    found = sinks.read_parquet_or_empty(spark, target, "store_id long, sales_date date, paid_trx long, outlets long")
+    return found.select("store_id", "sales_date", "paid_trx", "outlets")
 
 
 def late_arrivals(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -79,7 +82,7 @@ def late_arrivals(spark: SparkSession, stream: DataFrame, target: str, checkpoin
         batch.write.mode("overwrite").parquet(target)
 
     run_to_completion(agg, checkpoint, "complete", write, "late_arrivals")
-    return spark.read.parquet(target)
+    return sinks.read_parquet_or_empty(spark, target, agg.schema)
 
 
 def recap_load_hourly(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -93,7 +96,7 @@ def recap_load_hourly(spark: SparkSession, stream: DataFrame, target: str, check
         batch.select(F.col("w.start").alias("hour_start"), "rows", "paid_trx").write.mode("overwrite").parquet(target)
 
     run_to_completion(agg, checkpoint, "complete", write, "recap_load_hourly")
-    return spark.read.parquet(target)
+    return sinks.read_parquet_or_empty(spark, target, "hour_start timestamp, rows long, paid_trx long")
 
 
 def daily_revenue(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -114,7 +117,7 @@ def daily_revenue(spark: SparkSession, stream: DataFrame, target: str, checkpoin
         merge_by_key(spark, changes, target, ["paid_date"], "month")
 
     run_to_completion(agg, checkpoint, "update", write, "daily_revenue")
-    return spark.read.parquet(target).select("paid_date", "invoices", "amount")
+    return sinks.read_parquet_or_empty(spark, target, agg.schema).select("paid_date", "invoices", "amount")
 
 
 def first_payments(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, buckets: int = 16) -> DataFrame:
@@ -137,7 +140,7 @@ def first_payments(spark: SparkSession, stream: DataFrame, target: str, checkpoi
         merge_by_key(spark, batch.withColumn("bucket", bucket("store_id", buckets)), target, ["store_id"], "bucket")
 
     run_to_completion(agg, checkpoint, "update", write, "first_payments")
-    return spark.read.parquet(target).select(
+    return sinks.read_parquet_or_empty(spark, target, agg.schema).select(
         "store_id", "invoice_id", "invoice_no", "paid_date", "plan_code", "channel_code"
     )
 
@@ -178,12 +181,14 @@ def merchant_status(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         merge_by_key(spark, batch, stats_path, ["url_id", "sales_date"], "sales_date")
-        stats = spark.read.parquet(stats_path)
-        as_of = stats.agg(F.max("sales_date")).first()[0]
+        stats = sinks.read_parquet_if_exists(spark, stats_path)
+        as_of = None if stats is None else stats.agg(F.max("sales_date")).first()[0]
+        if as_of is None:
+            return
         status_for(slugs, stats, as_of, options).write.mode("overwrite").parquet(target)
 
     run_to_completion(day_stats, checkpoint, "update", update, "merchant_status")
-    return spark.read.parquet(target)
+    return sinks.read_parquet_or_empty(spark, target, "url_id string, low_days long, avg_trx double, status string")
 
 
 def status_for(slugs: DataFrame, day_stats: DataFrame, as_of: dt.date, options: ReportOptions) -> DataFrame:
