@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.sources.sinks import new_run_dir
+
 
 def text_key(text: Column) -> Column:
     """A key that equal texts share; null for a null text.  Different texts of n share one with a chance of n**2 / 2**65."""
@@ -21,6 +23,17 @@ def texts_of(docs: DataFrame, keys: DataFrame, text_col: str = "text") -> DataFr
 
 def with_texts(pairs: DataFrame, texts: DataFrame, left: str, right: str) -> DataFrame:
     """``pairs`` with left_text and right_text, the texts of the keys in columns ``left`` and ``right``."""
-    a = texts.select(F.col("key").alias(left), F.col("text").alias("left_text"))
-    b = texts.select(F.col("key").alias(right), F.col("text").alias("right_text"))
-    return pairs.join(a, left).join(b, right)
+    # Both joins read the texts in the same form, so Spark shuffles them once.
+    return (
+        pairs.alias("pairs")
+        .join(texts.alias("a"), F.col(f"pairs.{left}") == F.col("a.key"))
+        .join(texts.alias("b"), F.col(f"pairs.{right}") == F.col("b.key"))
+        .select("pairs.*", F.col("a.text").alias("left_text"), F.col("b.text").alias("right_text"))
+    )
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` from a table in the shared work folder; like a checkpoint, but compressed."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
