@@ -4,35 +4,33 @@ A document is a weighted set of its five-word shingles: occurrences times a
 smoothed inverse document frequency.  Improved consistent weighted sampling
 draws ``SAMPLES`` shingles from it, such that two documents draw the same with
 a probability equal to their weighted Jaccard similarity.  Documents that
-agree on all samples of a band meet in a bucket.  There each document is
-compared with the bucket's leader by exact weighted Jaccard similarity, and
-those that differ from it with a leader of their own, ``LEADERS`` times.
-
-Two copies that resemble each other more than the text they come from share
-changes to it.  Samples of these changes bring them into buckets of their own,
-apart from the many copies that lack them.
+agree on all samples of a band meet in a bucket.  There every pair is compared
+by exact weighted Jaccard similarity.  A large bucket is dealt into parts, and
+each pair of parts is a group of its own: what two sets of texts share is one
+matrix product, so a pair costs little, and no task holds a whole bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.distinct_texts import text_key, texts_of, with_texts
-from cohortlens.llm.text_arrays import each_words, mixed, windows, words
+from cohortlens.llm.distinct_texts import text_key, texts_of
+from cohortlens.llm.text_arrays import each_words, mixed, windows
 from cohortlens.operators.components import connected_components
 from cohortlens.sources.sinks import shared_work_dir
 
 SHINGLE_WORDS = 5
 BANDS, BAND_SIZE = 12, 3
 SAMPLES = BANDS * BAND_SIZE
-#: Leaders that a document is compared with in each bucket, at most.
-LEADERS = 3
+#: A bucket is dealt into parts of about so many texts or words, whichever makes more parts.
+PART_TEXTS, PART_WORDS = 512, 200_000
+#: Shingles that are compared in one matrix product.
+COMPARED_TOGETHER = 4096
 #: Document frequencies are counted in this many cells; shingles that share a cell share a weight.
 FREQUENCY_CELLS = 1 << 18
 #: Keeps the weight of a shingle that most documents have at over nine tenths of a rare one's.
@@ -79,12 +77,55 @@ def sample(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return drawn
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity: the sum of smaller weights over the sum of larger ones."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = float(np.minimum(a[1][i], b[1][j]).sum())
-    total = float(a[1].sum() + b[1].sum()) - shared
-    return shared / total if total else 0.0
+def occurrences(own_words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number and a weight for each occurrence of a shingle.
+
+    The n-th occurrences of a shingle in two texts have the same number, so the
+    weight of the numbers that both have is the sum of their smaller weights.
+    """
+    ordered = np.sort(windows(own_words, SHINGLE_WORDS))
+    nth = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+    return np.where(nth > 0, mixed(ordered + nth.astype(np.uint64)), ordered), idf[_cells(ordered)].astype(np.float64)
+
+
+def similarities(left: list[tuple[np.ndarray, np.ndarray]], right: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Weighted Jaccard similarity of each left text with each right one: the sum of smaller weights over that of larger ones."""
+    sides = []
+    for texts in (left, right):
+        sides.append((np.concatenate([n for n, _ in texts]), np.repeat(np.arange(len(texts)), [len(n) for n, _ in texts])))
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    weights = np.zeros(len(common))
+    found = []
+    for numbers, rows in sides:
+        at = np.minimum(np.searchsorted(common, numbers), max(len(common) - 1, 0))
+        has = common[at] == numbers if len(common) else np.zeros(len(numbers), dtype=bool)
+        order = np.argsort(at[has], kind="stable")
+        found.append((at[has][order], rows[has][order]))
+        if numbers is sides[0][0]:
+            weights[at[has]] = np.concatenate([w for _, w in left])[has]
+    shared = np.zeros((len(left), len(right)))
+    for i in range(0, len(common), COMPARED_TOGETHER):
+        width, tables = min(COMPARED_TOGETHER, len(common) - i), []
+        for (at, rows), texts in zip(found, (left, right)):
+            first, end = np.searchsorted(at, (i, i + width))
+            tables.append(np.zeros((len(texts), width)))
+            tables[-1][rows[first:end], at[first:end] - i] = 1
+        shared += (tables[0] * weights[i : i + width]) @ tables[1].T
+    sums = [np.array([w.sum() for _, w in texts]) for texts in (left, right)]
+    return shared / (sums[0][:, None] + sums[1] - shared)
+
+
+def linked(alike: np.ndarray) -> list[tuple[int, int]]:
+    """(member, first member) for the other members of each class of a symmetric matrix of links."""
+    out, unseen = [], np.ones(len(alike), dtype=bool)
+    for first in range(len(alike)):
+        reached = np.array([first] if unseen[first] else [], dtype=np.int64)
+        unseen[first] = False
+        while len(reached):
+            reached = np.flatnonzero(alike[reached].any(axis=0) & unseen)
+            unseen[reached] = False
+            out += [(i, first) for i in reached.tolist()]
+    return out
 
 
 def inverse_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -111,28 +152,35 @@ def inverse_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def _buckets(docs: DataFrame, idf, text_col: str) -> DataFrame:
-    """(bucket, key, met): each distinct text in its buckets that hold other texts, and the sum of their sizes."""
+    """(bucket, parts, key): each distinct text in its buckets that hold other texts; buckets of the same texts count once."""
 
     def banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bands = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
-            keys, found = [], []
+            keys, sizes, found = [], [], []
             for key, own_words in zip(batch["key"], each_words(batch["text"])):
                 shingles, weights = weighted_shingles(own_words, idf.value)
                 if len(shingles):
                     keys.append(key)
+                    sizes.append(len(own_words))
                     rows = sample(shingles, weights).reshape(BANDS, BAND_SIZE)
                     found.append(mixed(windows_of_rows(rows) + bands).view(np.int64))
-            yield pd.DataFrame({"key": np.repeat(np.array(keys, dtype=np.int64), BANDS), "bucket": np.concatenate(found) if found else np.zeros(0, dtype=np.int64)})
+            yield pd.DataFrame({
+                "key": np.repeat(np.array(keys, dtype=np.int64), BANDS), "words": np.repeat(np.array(sizes, dtype=np.int64), BANDS),
+                "bucket": np.concatenate(found) if found else np.zeros(0, dtype=np.int64),
+            })
 
     text = F.col(text_col)
     rows = docs.where(text.isNotNull()).select(text_key(text).alias("key"), text.cast("binary").alias("text"))
-    members = rows.mapInPandas(banded, "key long, bucket long").distinct().checkpoint()
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = members.join(sizes, "bucket").checkpoint()
-    # An original meets its copies in more buckets than they meet each other in.
-    met = shared.groupBy("key").agg(F.sum("n").alias("met"))
-    return shared.select("bucket", "key").join(met, "key").checkpoint()
+    members = rows.mapInPandas(banded, "key long, words long, bucket long").distinct().checkpoint()
+    parts = F.greatest(F.ceil(F.col("n") / PART_TEXTS), F.ceil(F.col("words") / PART_WORDS))
+    # Texts that resemble each other meet in most bands.
+    buckets = (
+        members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("words").alias("words"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("texts"))
+        .where("n > 1").groupBy("n", "words", "texts").agg(F.min("bucket").alias("bucket"))
+        .select("bucket", F.least("n", parts).cast("int").alias("parts"))
+    )
+    return members.join(buckets, "bucket").select("bucket", "parts", "key").checkpoint()
 
 
 def windows_of_rows(rows: np.ndarray) -> np.ndarray:
@@ -143,40 +191,32 @@ def windows_of_rows(rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, idf, threshold: float) -> DataFrame:
-    """The pairs (src, dst) whose texts are similar enough."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        leader, its = None, None
-        for batch in batches:
-            kept = []
-            for dst, a, b in zip(batch["dst"], batch["left_text"], batch["right_text"]):
-                if dst != leader:
-                    leader, its = dst, weighted_shingles(words(b), idf.value)
-                kept.append(similarity(weighted_shingles(words(a), idf.value), its) >= threshold)
-            yield batch.loc[kept, ["src", "dst"]]
-
-    return with_texts(pairs, texts, "src", "dst").select("src", "dst", "left_text", "right_text").mapInPandas(compare, "src long, dst long")
-
-
 def near_duplicate_links(docs: DataFrame, threshold: float = 0.8, text_col: str = "text") -> DataFrame:
     """(node, component) of the text keys that are similar to another text, directly or through others."""
     spark = docs.sparkSession
     shared_work_dir(spark)
     idf = spark.sparkContext.broadcast(inverse_frequencies(docs, text_col))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("part", kind="stable")
+        keys, n = group["key"].to_numpy(), int((group["part"] == group["low"]).sum())
+        alike = np.zeros((len(keys), len(keys)), dtype=bool)
+        if group["low"].iloc[0] == group["high"].iloc[0]:
+            texts = [occurrences(own_words, idf.value) for own_words in each_words(group["text"])]
+            alike = similarities(texts, texts) >= threshold
+        elif 0 < n < len(keys):
+            texts = [occurrences(own_words, idf.value) for own_words in each_words(group["text"])]
+            alike[:n, n:] = similarities(texts[:n], texts[n:]) >= threshold
+            alike |= alike.T
+        return pd.DataFrame([(keys[i], keys[j]) for i, j in linked(alike)], columns=["src", "dst"], dtype=np.int64)
+
     members = _buckets(docs, idf, text_col)
-    texts = texts_of(docs, members.select("key"), text_col).checkpoint()
-    links = []
-    for _ in range(LEADERS):
-        leaders = (
-            members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("met", "key")).alias("best"))
-            .where("n > 1").select("bucket", F.col("best.key").alias("leader"))
-        )
-        asked = members.join(leaders, "bucket").where("key != leader").checkpoint()
-        pairs = asked.select(F.col("key").alias("src"), F.col("leader").alias("dst")).distinct()
-        links.append(_alike(pairs, texts, idf, threshold).checkpoint())
-        members = asked.join(links[-1], (F.col("key") == F.col("src")) & (F.col("leader") == F.col("dst")), "left_anti").select("bucket", "key", "met")
-    return connected_components(reduce(DataFrame.unionByName, links))
+    part, other = F.pmod(F.xxhash64("key", "bucket"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = members.select("bucket", "key", part.alias("part"), other.alias("other")).select(
+        "bucket", "key", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    )
+    groups = dealt.join(texts_of(docs, members, text_col), "key").groupBy("bucket", "low", "high")
+    return connected_components(groups.applyInPandas(compare, "src long, dst long"))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
