@@ -10,15 +10,19 @@ time.  Documents are cut so that every piece nearly fills its k-th part.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortlens.llm.numbering import numbered
 
@@ -52,6 +56,10 @@ class TextEncoder:
     The tokenizer never joins a space to what stands before it, so the ids of
     a text are those of its words, each with the space before it.  Words recur,
     which makes looking them up much faster than encoding them again.
+
+    The .json file beside the ranks, of the same name, describes the whole
+    tokenizer.  It may add tokens that stand for a literal text, such as an end
+    mark; texts that contain one are encoded by that tokenizer itself.
     """
 
     def __init__(self, ranks_file: str):
@@ -59,12 +67,23 @@ class TextEncoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self._ids = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._known = _WordIds(self._whole)
+        self._tokenizer_file = os.path.splitext(ranks_file)[0] + ".json"
+        with open(self._tokenizer_file, encoding="utf-8") as f:
+            added = [re.escape(token["content"]) for token in json.load(f)["added_tokens"]]
+        self._added = re.compile("|".join(added) or r"(?!)")
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self._tokenizer_file)
 
     def _whole(self, text: str) -> bytes:
         ids = self._ids(text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
+        if self._added.search(text):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         first, *rest = text.split(" ")
         if first and not first[-1].isspace():
             ids = list(map(self._known.__getitem__, rest))
@@ -97,7 +116,8 @@ def pack(
     ids before a piece and offset its place in the sequence.  ids_crc32 is over
     the ids as little-endian 32-bit numbers.  A null text is an empty one and
     gives ``end_id`` alone; repeated rows are packed each.  ``ranks_file``
-    defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names;
+    the tokenizer's .json file lies beside it.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
