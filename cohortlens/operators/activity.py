@@ -109,34 +109,27 @@ def date_spine(
     )
 
 
-def traded_days(spine: DataFrame, paid: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """One row for each paid row on a spine merchant-day; NULL counts become 0, negative corrections are kept."""
-    matched = paid.join(spine, ["url_id", "sales_date"], "left_semi")
-    return _flagged(matched, F.coalesce("trx_count", F.lit(0)), options)
-
-
-def idle_days(spine: DataFrame, traded: DataFrame, options: ReportOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """One row with 0 for each spine merchant-day without a row in ``traded``."""
-    keys = ["url_id", "sales_date"]
-    return _flagged(spine.join(traded.select(*keys).distinct(), keys, "left_anti"), F.lit(0), options)
-
-
-def _flagged(rows: DataFrame, trx: Column, options: ReportOptions) -> DataFrame:
-    return rows.select("url_id", "sales_date", trx.cast("bigint").alias("trx_count")).withColumn(
-        "flag_low_sales", (F.col("trx_count") <= options.low_sales_max).cast("int")
-    )
-
-
 def daily_activity(
     spine: DataFrame, paid: DataFrame, options: ReportOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Zero-filled daily series with a low-sales flag: ``traded_days`` and ``idle_days``.
+    """Zero-filled daily series with a low-sales flag.
+
+    One row for each paid row on a spine merchant-day, or one with 0 if there is
+    none.  Several rows of one merchant-day stay separate; NULL counts become 0
+    and negative corrections are kept.
 
-    Several rows of one merchant-day stay separate.  Two joins rather than one
-    outer join: the skewed side is then always the side Spark's adaptive skew
-    handling can split, and the anti join only sees pre-aggregated keys.
+    Equal rows are counted before the join and repeated after it.  So the sales
+    are read once, and a merchant-day of thousands of outlets reaches the join
+    as one row per different count.
     """
-    return traded_days(spine, paid, options).unionByName(idle_days(spine, paid, options))
+    counted = paid.groupBy("url_id", "sales_date", F.coalesce("trx_count", F.lit(0)).alias("trx_count")).agg(F.count(F.lit(1)).alias("rows"))
+    filled = spine.join(counted, ["url_id", "sales_date"], "left").select(
+        "url_id",
+        "sales_date",
+        F.coalesce("trx_count", F.lit(0)).cast("bigint").alias("trx_count"),
+        F.explode(F.sequence(F.lit(1), F.coalesce("rows", F.lit(1)))).alias("row"),
+    )
+    return filled.drop("row").withColumn("flag_low_sales", (F.col("trx_count") <= options.low_sales_max).cast("int"))
 
 
 def _day_aggregates(days: list[dt.date], options: ReportOptions) -> list[Column]:

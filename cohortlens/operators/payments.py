@@ -29,15 +29,8 @@ PAYMENT_COLUMNS = [
 
 
 def deduplicated(payments: DataFrame) -> DataFrame:
-    """One row per invoice id (rows sharing an id are exact copies).
-
-    A hash aggregate on the id with partial aggregation, not a sort-based
-    window: copies collapse map-side.
-    """
-    others = [c for c in PAYMENT_COLUMNS if c != "invoice_id"]
-    return payments.groupBy("invoice_id").agg(*[F.first(c, ignorenulls=False).alias(c) for c in others]).select(
-        *PAYMENT_COLUMNS
-    )
+    """One row per invoice: rows that share an invoice id are exact copies, which collapse in every task first."""
+    return payments.select(*PAYMENT_COLUMNS).distinct()
 
 
 def first_payments(payments: DataFrame) -> DataFrame:

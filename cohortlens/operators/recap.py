@@ -307,13 +307,15 @@ def cohort_retention_weekly(
 
     Week w covers the 7 days from the cohort month's first day plus 7w;
     only weeks ending on or before ``last`` are reported, retained or not.
+    The percentage of a cohort without stores is NULL.
     """
     from cohortlens.functions.dates import is_month_label
 
-    members = cohort_members(prepared.where(is_month_label("cohort"))).withColumn(
-        "cohort_start", F.to_date("cohort", "yyyy-MM")
-    )
-    sizes = members.groupBy("cohort", "cohort_start").agg(F.count(F.lit(1)).alias("cohort_size"))
+    start = F.to_date("cohort", "yyyy-MM").alias("cohort_start")
+    monthly = prepared.where(is_month_label("cohort"))
+    members = cohort_members(monthly).select("cohort", "store_id", start)
+    # Counted from all rows of a cohort, so one whose rows all lack a store id has size 0.
+    sizes = monthly.select("cohort", "store_id").distinct().groupBy("cohort", start).agg(F.count("store_id").alias("cohort_size"))
     n_weeks = F.floor((F.datediff(F.lit(last), F.col("cohort_start")) + 1) / 7).cast("int")
     weeks = sizes.where(n_weeks >= 1).select(
         "cohort", "cohort_size", F.explode(F.sequence(F.lit(0), n_weeks - 1)).alias("week_index")
@@ -336,14 +338,15 @@ def cohort_retention_weekly(
         "week_index",
         "cohort_size",
         F.coalesce("retained", F.lit(0)).alias("retained"),
-        round_half_even(F.coalesce("retained", F.lit(0)) / F.col("cohort_size") * F.lit(100.0)).alias(
-            "retention_pct"
-        ),
+        F.when(
+            F.col("cohort_size") > 0,
+            round_half_even(F.coalesce("retained", F.lit(0)) / F.nullif("cohort_size", F.lit(0)) * F.lit(100.0)),
+        ).alias("retention_pct"),
     )
 
 
 def roster_without_sales(prepared: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per cohort: member stores and those that never had a paid transaction."""
+    """Per cohort: member stores and those that never had a paid transaction; 0 and 0 for a cohort without store ids."""
     traded = (
         sales.where((F.col("is_paid") == 1) & (F.col("trx_count") > 0) & F.col("store_id").isNotNull())
         .select("store_id")
@@ -351,11 +354,13 @@ def roster_without_sales(prepared: DataFrame, sales: DataFrame) -> DataFrame:
         .withColumn("traded", F.lit(1))
     )
     return (
-        cohort_members(prepared)
+        prepared.where(F.col("cohort").isNotNull())
+        .select("cohort", "store_id")
+        .distinct()
         .join(traded, "store_id", "left")
         .groupBy("cohort")
         .agg(
-            F.count(F.lit(1)).alias("merchants"),
-            F.count_if(F.col("traded").isNull()).alias("never_traded"),
+            F.count("store_id").alias("merchants"),
+            F.count_if(F.col("store_id").isNotNull() & F.col("traded").isNull()).alias("never_traded"),
         )
     )

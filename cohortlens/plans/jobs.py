@@ -89,18 +89,15 @@ def run_cohort_job(
     stores = source.read(spark, "stores")
 
     # One reading of each source: the prepared roster is snapshotted, and the
-    # written days with sales are the snapshot of the sales and the directory;
-    # idle days and the summary are derived from what was written.
+    # written daily series is the snapshot of the sales and the directory.
     prepared = prepare(roster, options, latest_only).checkpoint(eager=True)
     plan = build_report(roster, sales, stores, as_of, options, prepared=prepared)
 
     out = JobOutputs(output_root)
     counts: dict[str, int] = {}
-    traded = activity.traded_days(plan.spine, plan.paid, options)
-    counts["daily_activity"] = sinks.overwrite(traded, out.daily_activity)
-    idle = activity.idle_days(plan.spine, spark.read.schema(traded.schema).parquet(out.daily_activity), options)
-    counts["daily_activity"] += sinks.append_by_name(idle, out.daily_activity, traded.columns)
-    daily = spark.read.schema(traded.schema).parquet(out.daily_activity)
+    series = plan.daily_activity
+    counts["daily_activity"] = sinks.overwrite(series, out.daily_activity)
+    daily = spark.read.schema(series.schema).parquet(out.daily_activity)
     stats = activity.activity_stats_from_daily(daily, as_of, options)
     summary_plan = activity.merchant_summary(prepared, stats, options)
     counts["merchant_summary"] = sinks.overwrite(summary_plan, out.merchant_summary)

@@ -264,6 +264,22 @@ def roster_ingest_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.run_roster_ingest(spark, TableSource(tables_dir), new_run_dir(spark, "roster_ingest_validated"))
 
 
+def roster_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the onboarding sheet with repaired store ids, slugs, channels and cohorts."""
+    from cohortlens.plans import merchants
+    from cohortlens.sources.sinks import new_run_dir
+
+    return merchants.run_roster_repair(spark, TableSource(tables_dir), new_run_dir(spark, "roster_repair_job"))
+
+
+def merchant_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one wide row per store with its listing, subscription and trading history."""
+    from cohortlens.plans import merchants
+    from cohortlens.sources.sinks import new_run_dir
+
+    return merchants.run_merchant_master(spark, TableSource(tables_dir), new_run_dir(spark, "merchant_master_job"))
+
+
 # --- recap ----------------------------------------------------------------
 
 
@@ -455,6 +471,39 @@ def payment_to_onboard_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.payment_to_onboard_days(r, p)
 
 
+def unbilled_trading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trading store: days under a subscription, after it lapsed, and before any payment."""
+    from cohortlens.operators import recap, subscriptions
+
+    sales, p = _read(spark, tables_dir, "daily_sales", "payments")
+    return subscriptions.unbilled_trading(recap.current_paid_rows(sales), p)
+
+
+def mrr_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly recurring revenue won and lost, by kind of movement."""
+    from cohortlens.operators import subscriptions
+
+    (p,) = _read(spark, tables_dir, "payments")
+    return subscriptions.mrr_movements(p)
+
+
+def cohort_lifetime_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative revenue per newly acquired store, by acquisition month and channel group."""
+    from cohortlens.operators import subscriptions
+
+    p, channels = _read(spark, tables_dir, "payments", "channels")
+    return subscriptions.cohort_lifetime_revenue(p, channels)
+
+
+def onboarding_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort, how much higher the active share of assisted merchants is than that of like merchants."""
+    from cohortlens.operators import onboarding_effect as effect
+
+    (p,) = _read(spark, tables_dir, "payments")
+    plan = _plan(spark, tables_dir, options=ReportOptions(monthly_cohorts=True, sum_duplicate_days=True))
+    return effect.onboarding_effect(effect.merchants_to_compare(plan.prepared, p, AS_OF), plan.activity_status)
+
+
 # --- timelines ------------------------------------------------------------
 
 
@@ -614,6 +663,15 @@ def streaming_merchant_status(spark: SparkSession, tables_dir: str) -> DataFrame
     return jobs.merchant_status(spark, stream, prepare(r), stores, target, ckpt)
 
 
+def streaming_unstarted_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream payments and the recap into alerts on newly paying stores without a paid sale in their first days."""
+    from cohortlens.streaming import jobs
+
+    payments, target, ckpt = _stream_run(spark, tables_dir, "payments", "streaming_unstarted_payers")
+    sales, _, _ = _stream_run(spark, tables_dir, "daily_sales", "streaming_unstarted_payers")
+    return jobs.unstarted_payers(spark, payments, sales, target, ckpt, SALES_FIRST, SALES_LAST)
+
+
 # --- models -----------------------------------------------------------------
 
 CHURN_TRAIN_END = dt.date(2024, 3, 23)

@@ -161,6 +161,12 @@ _QUERIES: dict[str, tuple[str, dict]] = {
     "roster_coverage_gaps": ("roster_coverage_gaps", {}),
     "roster_payment_mismatch": ("roster_payment_mismatch", {}),
     "payment_to_onboard_days": ("payment_to_onboard_days", {}),
+    "unbilled_trading": ("unbilled_trading", {}),
+    "mrr_movements": ("mrr_movements", {}),
+    "cohort_lifetime_revenue": ("cohort_lifetime_revenue", {}),
+    "onboarding_effect": ("onboarding_effect", {"monthly_cohorts": True, "sum_duplicate_days": True}),
+    "roster_repair_job": ("roster_repair_job", {"monthly_cohort": _MONTHLY_COHORT}),
+    "merchant_master_job": ("merchant_master_job", {}),
     "merchant_status_timeline": ("merchant_status_timeline", {}),
     "status_changes": ("status_changes", {}),
     "first_active_day": ("first_active_day", {}),
@@ -175,6 +181,10 @@ _QUERIES: dict[str, tuple[str, dict]] = {
     "streaming_recap_load_hourly": ("streaming_recap_load_hourly", {}),
     "streaming_daily_revenue": ("streaming_daily_revenue", {}),
     "streaming_first_payments": ("streaming_first_payments", {}),
+    "streaming_unstarted_payers": (
+        "streaming_unstarted_payers",
+        {"first": queries.SALES_FIRST, "last": queries.SALES_LAST},
+    ),
     "streaming_merchant_status": (
         "streaming_merchant_status",
         {"as_of_sql": "SELECT max(sales_date) FROM daily_sales"},

@@ -118,6 +118,21 @@ COHORT_REPORT_COLUMNS = [
 
 DAY_COLUMNS = [f"day_{i}" for i in range(1, 9)]
 
+# Headers of the onboarding sheet -> our column names; other headers are kept
+# as undeclared columns.
+SHEET_HEADERS = {
+    "Periode": "period",
+    "No Invoice": "invoice_no",
+    "No Billing": "billing_no",
+    "Data Channel": "data_channel",
+    "Payment Date": "payment_date",
+    "Note": "note",
+    "Expire Date": "expire_date",
+    "Activated Date": "activated_date",
+    "Number of Product": "product_count",
+    "On Board Date": "onboard_date",
+}
+
 # Sheet labels used when the report tables are exported for the onboarding
 # team: our column name -> the header the sheet has always carried.
 SHEET_LABELS = {

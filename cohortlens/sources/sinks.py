@@ -137,8 +137,13 @@ def export_csv(df: DataFrame, path: str, labels: dict[str, str]) -> int:
     """Write ``df`` as CSV files with a header row, columns renamed to sheet labels.
 
     Files are written in parallel, one per partition, each with the header.
+    Quotes inside a cell are doubled, as spreadsheets do, and spaces at its ends
+    stay, so ``tables.read_csv`` gives every text back.  An empty text becomes an
+    empty cell, like a null.
     """
     renamed = df.select(*[F.col(c).alias(labels.get(c, c)) for c in df.columns])
     counted, obs = _counted(renamed, "export")
-    counted.write.mode("overwrite").option("header", True).csv(path)
+    counted.write.mode("overwrite").csv(
+        path, header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
     return int(obs.get["rows"])

@@ -8,13 +8,14 @@ Catalyst can still prune columns and push filters into the scan.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.sources.schemas import TABLES
+from cohortlens.sources.schemas import SHEET_HEADERS, TABLES
 
 
 def conform(df: DataFrame, schema: T.StructType, name: str = "table", keep_extra: bool = False) -> DataFrame:
@@ -43,9 +44,26 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table", keep_extra
     return df.select(*cols, *[F.col(f"`{c}`") for c in df.columns if keep_extra and c not in declared])
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A sheet's CSV export as text columns: a header row, quoted cells that may hold commas, quotes and line breaks."""
-    return spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, multiLine=True, escape='"')
+#: Tables without free text; their CSV files have one row per line, so that many tasks can read one file.
+ONE_LINE_TABLES = frozenset({"daily_sales", "payments", "channels"})
+
+
+def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """CSV files as text columns: a header row, quoted cells that may hold commas and quotes, empty cells as NULL.
+
+    With ``multi_line`` cells may hold line breaks, too, but each file is read by one task.
+    """
+    rows = spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, multiLine=multi_line, escape='"')
+    return rows.select(*(F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns))
+
+
+def with_sheet_headers(sheet: DataFrame) -> DataFrame:
+    """The onboarding sheet with our names for its known headers.
+
+    Other headers, such as a column that the team added, become lower-case names
+    with underscores.
+    """
+    return sheet.toDF(*(SHEET_HEADERS.get(c, re.sub(r"\W+", "_", c.strip()).lower()) for c in sheet.columns))
 
 
 @dataclass(frozen=True)
@@ -82,7 +100,8 @@ class TableSource:
         if location.startswith("table:"):
             raw = spark.read.table(location[len("table:") :])
         elif self.fmt == "csv" or location.endswith(".csv"):
-            raw = read_csv(spark, location)
+            raw = read_csv(spark, location, multi_line=name not in ONE_LINE_TABLES)
+            raw = with_sheet_headers(raw) if name == "roster" else raw
         else:
             raw = spark.read.format(self.fmt).load(location)
         return conform(raw, schema, name, keep_extra=name in self.keep_extra)
@@ -131,4 +150,4 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     that writes ids as ``101.0`` or leaves cells blank still loads.  Columns
     that the sheet has besides the declared ones are kept.
     """
-    return conform(read_csv(spark, path), TABLES["roster"], "roster", keep_extra=True)
+    return conform(with_sheet_headers(read_csv(spark, path)), TABLES["roster"], "roster", keep_extra=True)

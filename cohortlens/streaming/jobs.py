@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_OPTIONS, ReportOptions
 from cohortlens.functions.numeric import round_half_even
-from cohortlens.operators import recap
+from cohortlens.operators import recap, subscriptions
 from cohortlens.plans.recap_merge import merge_into, read_current
 from cohortlens.sources import sinks
 from cohortlens.streaming.io import bucket, merge_by_key, run_to_completion
 
+DAY_TOTALS = "store_id long, sales_date date, paid_trx long, outlets long"
+
 
 def recap_current(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Keep the current recap table up to date, merging each micro-batch by key.
@@ -35,30 +37,28 @@ def recap_current(spark: SparkSession, stream: DataFrame, target: str, checkpoin
     return sinks.read_parquet_or_empty(spark, target, stream.schema).select(*recap.RECAP_COLUMNS)
 
 
-def store_day_totals(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Paid transactions and outlet rows per store and day, over current recap rows.
+def _merge_day_totals(spark: SparkSession, batch: DataFrame, current_path: str, target: str) -> None:
+    """Merge recap rows into the current recap, then recompute the totals of the days that they touch.
 
-    Each micro-batch is merged into a current recap kept beside the totals;
-    the totals of the days the batch touches are then recomputed from the
-    current rows, so a restatement replaces its earlier version and a
-    re-sent copy adds nothing.
+    A restatement so replaces its earlier version, and a re-sent copy adds nothing.
     """
-    current_path = f"{target}_current_recap"
+    merge_into(spark, batch, current_path)
+    current = read_current(spark, current_path)
+    if current is None:
+        return
+    current = current.where(sinks.in_partitions_of(recap.keyed_rows(batch), "sales_date"))
+    totals = recap.store_day_totals(current.where(F.col("is_paid") == 1)).select("store_id", "paid_trx", "outlets", "sales_date")
+    sinks.replace_partitions(totals.checkpoint(eager=True), target, totals.columns, "sales_date")
+
+
+def store_day_totals(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Paid transactions and outlet rows per store and day, over current recap rows, which are kept beside the totals."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch, current_path)
-        current = read_current(spark, current_path)
-        if current is None:
-            return
-        current = current.where(sinks.in_partitions_of(recap.keyed_rows(batch), "sales_date"))
-        totals = recap.store_day_totals(current.where(F.col("is_paid") == 1)).select(
-            "store_id", "paid_trx", "outlets", "sales_date"
-        )
-        sinks.replace_partitions(totals.checkpoint(eager=True), target, totals.columns, "sales_date")
+        _merge_day_totals(spark, batch, f"{target}_current_recap", target)
 
     run_to_completion(stream, checkpoint, "append", merge, "store_day_totals")
-    found = sinks.read_parquet_or_empty(spark, target, "store_id long, sales_date date, paid_trx long, outlets long")
-    return found.select("store_id", "sales_date", "paid_trx", "outlets")
+    return sinks.read_parquet_or_empty(spark, target, DAY_TOTALS).select("store_id", "sales_date", "paid_trx", "outlets")
 
 
 def late_arrivals(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -145,6 +145,48 @@ def first_payments(spark: SparkSession, stream: DataFrame, target: str, checkpoi
     )
 
 
+def unstarted_payers(
+    spark: SparkSession,
+    payments: DataFrame,
+    sales: DataFrame,
+    target: str,
+    checkpoint: str,
+    since: dt.date,
+    until: dt.date,
+    days: int = 7,
+) -> DataFrame:
+    """Newly paying stores without a paid sale by their deadline, from both feeds in any arrival order.
+
+    The feeds run as one stream, so one checkpoint holds the progress of both.
+    Two tables beside the target hold what arrived: the earliest payment of each
+    store in each micro-batch, and paid transactions per store and day.  A replayed
+    batch replaces its own part, and the first payment is the least of all parts,
+    so any order gives the same result and nothing older is ever rewritten.
+    The alerts follow from them: a late sale withdraws an alert, a restatement
+    to 0 brings it back, and an earlier payment moves its deadline.  Sales
+    outside the watched span are left out from the start.
+    """
+    watched = sales.where((F.col("is_paid") == 1) & (F.col("sales_date") >= F.lit(since)) & (F.col("sales_date") <= F.lit(until)))
+    both = payments.select(F.struct(*payments.columns).alias("payment")).unionByName(
+        watched.select(F.struct(*watched.columns).alias("sale")), allowMissingColumns=True
+    )
+    first_path, totals_path = f"{target}_first_payments", f"{target}_day_totals"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.where(F.col("payment").isNotNull()).select("payment.*")
+        earliest = subscriptions.first_payments(arrived).withColumn("batch", F.lit(batch_id))
+        sinks.replace_partitions(earliest, first_path, earliest.columns, "batch")
+        _merge_day_totals(spark, batch.where(F.col("sale").isNotNull()).select("sale.*"), f"{target}_current_recap", totals_path)
+        first = subscriptions.first_payments(sinks.read_parquet_or_empty(spark, first_path, earliest.schema))
+        totals = sinks.read_parquet_or_empty(spark, totals_path, DAY_TOTALS)
+        sinks.overwrite(subscriptions.unstarted_payers(first, totals, since, until, days), target)
+
+    run_to_completion(both, checkpoint, "append", update, "unstarted_payers")
+    return sinks.read_parquet_or_empty(
+        spark, target, "store_id long, paid_date date, deadline date, invoice_no string, channel_code string"
+    )
+
+
 def merchant_status(
     spark: SparkSession,
     stream: DataFrame,

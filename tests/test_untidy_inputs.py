@@ -12,7 +12,7 @@ from cohortlens.plans import recap_merge
 from cohortlens.plans.report import prepare
 from cohortlens.sources import sinks
 from cohortlens.sources.schemas import ROSTER
-from cohortlens.sources.tables import TableSource, read_roster_csv
+from cohortlens.sources.tables import TableSource, read_csv, read_roster_csv, with_sheet_headers
 from tests import golden
 from tests.compare import assert_same, data_dir, spark_rows
 
@@ -37,6 +37,30 @@ def test_sheet_export_keeps_quoted_notes_and_extra_columns(spark):
     assert [(r["store_id"], r["url_id"], r["region"]) for r in rows] == [(1, "a", "north"), (2, "b", "south")]
 
 
+def test_exported_texts_come_back_unchanged(spark):
+    """Made-up cells that CSV files get wrong easily; an empty text comes back as NULL."""
+    texts = ['a"b', '"', '"a",b', "x\ny", "x\r\ny", "x\ry", "\\", 'a\\"', " lead", "trail ", "  ", "#c", None, "", "\t", "é文", '\n"']
+    path = tempfile.mkdtemp() + "/sheet.csv"
+    rows = spark.createDataFrame(list(enumerate(texts)), "store_id int, note string").repartition(3)
+    assert sinks.export_csv(rows, path, {"note": "Note"}) == len(texts)
+    assert {int(r["store_id"]): r["Note"] for r in read_csv(spark, path).collect()} == {i: t or None for i, t in enumerate(texts)}
+
+
+def test_sheet_headers_become_column_names(spark):
+    sheet = spark.createDataFrame([("2024-01", "1/2/2024", 3, "later")], ["Periode", "On Board Date", "store_id", "Follow Up"])
+    assert with_sheet_headers(sheet).columns == ["period", "onboard_date", "store_id", "follow_up"]
+
+
+def test_cohorts_without_store_ids_keep_their_rows(spark):
+    names = [f.name for f in ROSTER.fields]
+    sheet = [dict(payment_date="2024-01", store_id=9), dict(payment_date="2024-02"), dict(payment_date="2024-02")]
+    prepared = prepare(spark.createDataFrame([tuple(r.get(n) for n in names) for r in sheet], ROSTER))
+    sales = golden.daily_sales(spark)
+    weeks = recap.cohort_retention_weekly(prepared, recap.current_paid_rows(sales), dt.date(2024, 2, 14)).where("cohort = '2024-02'")
+    assert [tuple(r) for r in weeks.orderBy("week_index").collect()] == [("2024-02", 0, 0, 0, None), ("2024-02", 1, 0, 0, None)]
+    assert sorted(map(tuple, recap.roster_without_sales(prepared, sales).collect())) == [("2024-01", 1, 0), ("2024-02", 0, 0)]
+
+
 def test_report_from_a_sheet_carries_its_columns(spark):
     out = tempfile.mkdtemp()
     sheet = _sheet(out)
