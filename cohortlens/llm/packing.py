@@ -29,8 +29,6 @@ from cohortlens.llm.numbering import numbered
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How that vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The largest class; shorter pieces than its own are in it, too.
-MAX_CLASS = 32
 #: A piece may leave this share of its part of the sequence empty; beyond it, the document is cut once more.
 MAX_GAP = 1 / 32
 #: Words whose ids a task remembers.
@@ -97,9 +95,10 @@ def piece_lengths(tokens: int, capacity: int) -> list[int]:
     full, rest = divmod(tokens, capacity)
     out = [capacity] * full
     while rest:
-        k = min(capacity // rest, MAX_CLASS)
+        k = capacity // rest
         part = capacity // k
-        if k == MAX_CLASS or part - rest <= part * MAX_GAP:
+        # The shortest pieces fill their parts well enough as they are.
+        if k * MAX_GAP >= 1 or part - rest <= part * MAX_GAP:
             out.append(rest)
             break
         out.append(capacity // (k + 1))
@@ -130,7 +129,7 @@ def pack(
                 tokens, start = len(ids) // 4, 0
                 for length in piece_lengths(tokens, capacity):
                     rows.append(row)
-                    out.append((start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), tokens, min(capacity // length, MAX_CLASS)))
+                    out.append((start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), tokens, capacity // length))
                     start += length
             pieces = pd.DataFrame(out, columns=["start", "length", "ids_crc32", "doc_tokens", "class"])
             pieces.insert(0, "doc_id", batch["doc_id"].iloc[rows].reset_index(drop=True))
@@ -143,6 +142,6 @@ def pack(
     before = Window.partitionBy("class", "nth").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     return placed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",
-        (F.col("nth") * (MAX_CLASS + 1) + F.col("class")).alias("sequence_id"),
+        (F.col("nth") * (capacity + 1) + F.col("class")).alias("sequence_id"),
         F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"),
     )
