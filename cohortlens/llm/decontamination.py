@@ -6,6 +6,11 @@ partition is searched in windows of the documents that are only a few times as
 long as its items.  A window and an item that agree on any of ``HASHES``
 minima are compared exactly: the share of the item's five-word shingles that
 the window has.
+
+Blanks to fill in, tables and code repeat the same words many times.  A shingle
+that occurred shortly before is therefore left out of items and documents
+before they are measured and cut into windows, so that an item's length says
+how many different shingles it has.
 """
 
 from __future__ import annotations
@@ -24,10 +29,23 @@ SHINGLE_WORDS = 5
 HASHES = 32
 #: Bits of the filter that tells tasks which minima any item has; its size doesn't depend on the items.
 FILTER_BITS = 1 << 24
+#: A shingle is left out if the same one begins up to this many words before it.
+NEARBY_WORDS = 256
 
 _FACTORS = np.random.default_rng(3).integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
+def fresh(shingles: np.ndarray) -> np.ndarray:
+    """Where the shingles are that don't repeat a nearby one."""
+    order = np.argsort(shingles, kind="stable")
+    repeats = (shingles[order[1:]] == shingles[order[:-1]]) & (np.diff(order) <= NEARBY_WORDS)
+    if not repeats.any():
+        return np.arange(len(shingles))
+    new = np.ones(len(shingles), dtype=bool)
+    new[order[1:][repeats]] = False
+    return np.flatnonzero(new)
+
+
 def size_class(shingles: int) -> int:
     """Items with 2**c to 2**(c+1) - 1 shingles are in class c."""
     return shingles.bit_length() - 1
@@ -78,10 +96,12 @@ def item_keys(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
         for batch in batches:
             out = []
             for item_id, text in zip(batch["item_id"], batch["text"]):
-                shingles = np.unique(windows(words(text), SHINGLE_WORDS))
+                shingles = windows(words(text), SHINGLE_WORDS)
                 if len(shingles):
-                    keys = _keys(_minima(shingles, len(shingles)), size_class(len(shingles)))[0]
-                    out += [(key, item_id, shingles.tobytes(), size_class(len(shingles))) for key in keys.view(np.int64).tolist()]
+                    c = size_class(len(fresh(shingles)))
+                    shingles = np.unique(shingles)
+                    keys = _keys(_minima(shingles, len(shingles)), c)[0]
+                    out += [(key, item_id, shingles.tobytes(), c) for key in keys.view(np.int64).tolist()]
             yield pd.DataFrame(out, columns=["key", "item_id", "shingles", "size_class"])
 
     rows = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item_id"), F.col(text_col).cast("binary").alias("text"))
@@ -125,15 +145,18 @@ def contained_items(
             parts: list[bytes] = []
             for row, own_words in enumerate(each_words(batch["text"])):
                 shingles = windows(own_words, SHINGLE_WORDS)
-                for c, block, minima in window_minima(shingles, classes):
+                at = fresh(shingles)
+                for c, block, minima in window_minima(shingles[at], classes):
                     keys = _keys(minima, c)
                     one, two = _positions(keys)
                     hits = bits[one] & bits[two]
                     for window in np.flatnonzero(hits.any(axis=1)).tolist():
                         own = keys[window][hits[window]]
+                        # What repeats a shingle from just before the window belongs to it, too.
+                        part = slice(max(at[window * block] - NEARBY_WORDS, 0), at[min((window + 2) * block, len(at)) - 1] + 1)
                         rows += [row] * len(own)
                         found.append(own.view(np.int64))
-                        parts += [shingles[window * block : (window + 2) * block].tobytes()] * len(own)
+                        parts += [shingles[part].tobytes()] * len(own)
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].iloc[rows].reset_index(drop=True),
                 "key": np.concatenate(found) if found else np.zeros(0, dtype=np.int64),
