@@ -15,7 +15,7 @@ from cohortlens.llm.packing import pack
 from cohortlens.llm.perplexity import judge_perplexity
 from cohortlens.llm.repeated_passages import repeated_passages
 from cohortlens.llm.repetition_rules import judge_repetition
-from cohortlens.llm.sharding import assign_shards, layout
+from cohortlens.llm.sharding import assign_shards, layout, with_new_shard
 from cohortlens.llm.toxicity import fit_toxicity, score_toxicity
 from cohortlens.llm.url_rules import RULE_SCHEMA, judge_urls
 
@@ -43,7 +43,8 @@ def held_out(doc_id: Column) -> Column:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and slot of every document by its id, and its shard once there is one more."""
-    placed = assign_shards(_table(spark, tables_dir, "documents"), layout(SHARDS), layout(SHARDS + 1))
+    shards = layout(SHARDS)
+    placed = assign_shards(_table(spark, tables_dir, "documents"), shards, with_new_shard(shards))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 

@@ -1,15 +1,16 @@
 """Assigning documents to shards through a weighted tree of regions, racks and shards.
 
-Every shard of the tree draws a number for a key: an exponential draw from a
-hash of key and shard, divided by the shard's weight.  The draw of a rack is
-the smallest draw of its shards, that of a region the smallest of its racks;
-such a draw is distributed as if it were made with the node's total weight.
-A key descends from the root to the child with the smallest draw until it
-reaches a shard, so each shard receives keys in proportion to its weight.
-
-A draw depends only on the key and the shard.  When a shard is added, removed
-or reweighted, only draws on its path to the root change, and keys move only
-into or out of that shard.
+A key descends from the root: first it picks a region, then one of that
+region's racks, then one of that rack's shards.  At each level every child
+draws a number for the key, an exponential draw from a hash of the key and the
+child's path divided by the child's total weight, and the smallest draw wins.
+So each shard receives keys in proportion to its weight, and only the chosen
+branch is looked at.
+
+A draw depends only on the key, the path and the weight.  When weights change
+within a region, keys move into or out of that region and within it, but not
+between the others.  ``with_new_shard`` gives the new shard a region of its
+own, so keys move only into that shard.
 """
 
 from __future__ import annotations
@@ -36,23 +37,40 @@ def layout(shards: int, shards_per_rack: int = 4, racks_per_region: int = 5) ->
     return [Shard(i, i // shards_per_rack, i // (shards_per_rack * racks_per_region)) for i in range(shards)]
 
 
-def _smallest(draws: Sequence[Column]) -> Column:
-    return F.least(*draws) if len(draws) > 1 else draws[0]
+def with_new_shard(shards: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
+    """``shards`` and one more in a region of its own, which takes keys from all others but moves none between them."""
+    number, rack, region = (max(ids) + 1 for ids in zip(*((s.shard, s.rack, s.region) for s in shards)))
+    return [*shards, Shard(number, rack, region, weight)]
 
 
-def _draw(key: Column, shard: Shard) -> Column:
+def _draw(key: Column, path: tuple[int, ...], weight: float) -> Column:
     # 53 bits of the hash give a number above 0 and at most 1.
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard.shard)), 11) + 1) * F.lit(2.0**-53)
-    return F.struct((-F.log(uniform) / F.lit(shard.weight)).alias("draw"), F.lit(shard.shard).alias("shard"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, *map(F.lit, path)), 11) + 1) * F.lit(2.0**-53)
+    return F.struct((-F.log(uniform) / F.lit(weight)).alias("draw"), F.lit(path[-1]).alias("child"))
+
+
+def _descended(key: Column, leaves: dict[tuple[int, ...], float], depth: int) -> Column:
+    """The last number of the leaf that ``key`` reaches; all leaves share the first ``depth`` numbers of their paths."""
+    children: dict[tuple[int, ...], dict[tuple[int, ...], float]] = {}
+    for path, weight in leaves.items():
+        children.setdefault(path[: depth + 1], {})[path] = weight
+    is_last = len(next(iter(leaves))) == depth + 1
+    if len(children) == 1:
+        return F.lit(next(iter(leaves))[-1]) if is_last else _descended(key, leaves, depth + 1)
+    winner = F.least(*(_draw(key, child, sum(below.values())) for child, below in children.items()))["child"]
+    if is_last:
+        return winner
+
+    def chosen(child: Column) -> Column:
+        return F.coalesce(*(F.when(child == path[-1], _descended(key, below, depth + 1)) for path, below in children.items()))
+
+    # The array binds the winner to a name, so its draws are made once.
+    return F.get(F.transform(F.array(winner), chosen), F.lit(0))
 
 
 def placed(key: Column, shards: Sequence[Shard]) -> Column:
     """The shard (int) that ``key`` descends to; null keys count as one key."""
-    tree: dict[int, dict[int, list[Column]]] = {}
-    for s in shards:
-        if s.weight > 0:
-            tree.setdefault(s.region, {}).setdefault(s.rack, []).append(_draw(key, s))
-    return _smallest([_smallest([_smallest(rack) for rack in region.values()]) for region in tree.values()])["shard"]
+    return _descended(key, {(s.region, s.rack, s.shard): s.weight for s in shards if s.weight > 0}, 0)
 
 
 def assign_shards(
