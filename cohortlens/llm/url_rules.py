@@ -52,7 +52,7 @@ def _nested(rules: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_col: str = "url", rows_per_sweep: int = 1_000_000) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_col: str = "url", rows_per_sweep: int = 10_000) -> DataFrame:
     """``pages`` with host, path, rule and verdict of each URL; columns of these names are replaced.
 
     The longest fitting rule (host and path together, then the longer host)
@@ -60,7 +60,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
     URL has an empty host and path, and is judged like any other.  Of two rules
     with the same host and path, block wins over allow.  Equal URLs are judged once, and a host
     level with more than ``rows_per_sweep`` URLs is swept in several parts,
-    each with all rules of that level.
+    each with all rules of that level; there are never more copies of rules than URLs.
     """
     pages = pages.withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))}).drop("rule", "verdict")
     order = F.when(F.col("verdict") == "block", 0).otherwise(1)
@@ -72,8 +72,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
     looked_up = urls.select("host", "path", F.explode(_reversed_levels(F.col("host"))).alias("level"))
     parts = (
         looked_up.groupBy("level").agg(F.count(F.lit(1)).alias("n"))
-        .join(stacks.select("level").distinct(), "level")
-        .select("level", F.ceil(F.col("n") / rows_per_sweep).cast("int").alias("parts"))
+        .join(stacks.groupBy("level").agg(F.count(F.lit(1)).alias("rules")), "level")
+        .select("level", F.ceil(F.col("n") / F.greatest(F.lit(rows_per_sweep), "rules")).cast("int").alias("parts"))
     )
     events = looked_up.join(parts, "level").select(
         "level", F.pmod(F.xxhash64("host", "path"), F.col("parts")).cast("int").alias("part"), "path", "host",
@@ -84,6 +84,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
             F.lit(None).cast("string").alias("host"), "stack",
         )
     )
+    # Otherwise the joins' partitioning by level would be kept, with all parts of a level in one task.
+    events = events.repartition("level", "part")
     # At equal keys a rule opens before the URLs, whose host is not null.
     sweep = Window.partitionBy("level", "part").orderBy("path", F.col("host").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
     swept = events.withColumn("stack", F.last("stack", ignorenulls=True).over(sweep)).where("host is not null")
