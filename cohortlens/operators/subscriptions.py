@@ -36,8 +36,8 @@ def month_of(number: Column) -> Column:
     return month_label(F.make_date(F.floor(number / MONTHS_A_YEAR).cast("int"), (number % MONTHS_A_YEAR + 1).cast("int"), F.lit(1)))
 
 
-def unbilled_trading(current_paid: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per trading store: days under a subscription, days after it lapsed, and days before any payment.
+def trading_days(current_paid: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each store's days with paid sales (store_id, day, trx): whether ``covered`` by a subscription, or ``lapsed`` after one.
 
     An invoice covers its payment day and those after it for the calendar months
     of its plan.  Invoices and trading days of a store are put in one order by
@@ -61,11 +61,16 @@ def unbilled_trading(current_paid: DataFrame, payments: DataFrame) -> DataFrame:
         F.count_if(F.col("trx").isNull()).over(so_far).alias("payments"),
     ).where(F.col("trx").isNotNull())
     covered = F.coalesce(F.col("until") > F.col("day"), F.lit(False))
-    lapsed = ~covered & (F.col("payments") > 0)
-    return days.groupBy("store_id").agg(
+    return days.select("store_id", "day", "trx", covered.alias("covered"), (~covered & (F.col("payments") > 0)).alias("lapsed"))
+
+
+def unbilled_trading(current_paid: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per trading store: days under a subscription, days after it lapsed, and days before any payment."""
+    covered, lapsed = F.col("covered"), F.col("lapsed")
+    return trading_days(current_paid, payments).groupBy("store_id").agg(
         F.count_if(covered).alias("covered_days"),
         F.count_if(lapsed).alias("lapsed_days"),
-        F.count_if(~covered & (F.col("payments") == 0)).alias("unpaid_days"),
+        F.count_if(~covered & ~lapsed).alias("unpaid_days"),
         F.min(F.when(lapsed, F.col("day"))).alias("first_lapsed_day"),
         F.coalesce(F.sum(F.when(lapsed, F.col("trx"))), F.lit(0)).alias("lapsed_trx"),
     )
@@ -154,6 +159,48 @@ def cohort_lifetime_revenue(payments: DataFrame, channels: DataFrame) -> DataFra
     )
 
 
+def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The median of ``value`` (a double, not null) per ``keys`` (not null), without gathering a group in one task.
+
+    Approximate quantiles on both sides enclose the median.  Only the different
+    values between them are put in order; those below are counted.
+    """
+    around = F.percentile_approx(value, F.array(F.lit(0.499), F.lit(0.501)), F.lit(10_000))
+    bounds = rows.groupBy(*keys).agg(around.alias("around"), F.count(F.lit(1)).alias("n"))
+    near = rows.join(bounds, keys).where(F.col(value) <= F.col("around")[1])
+    counted = near.groupBy(*keys, "n", F.when(F.col(value) >= F.col("around")[0], F.col(value)).alias("at")).agg(F.count(F.lit(1)).alias("rows"))
+    up_to = F.sum("rows").over(Window.partitionBy(*keys).orderBy(F.col("at").asc_nulls_first()))
+    middle = (F.min(F.when(F.col("up_to") >= F.floor((F.col("n") + k) / 2), F.col("at"))) for k in (1, 2))
+    return counted.withColumn("up_to", up_to).groupBy(*keys).agg((sum(middle) / 2).alias("median"))
+
+
+def subscription_cost_share(payments: DataFrame, current_paid: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Per month and plan: subscribers, those without turnover, and the median share of turnover that the plan costs the others.
+
+    An invoice is spread evenly over the months its plan covers, in whole
+    twelfths; turnover is the month's paid sales over all outlets.
+    """
+    length, in_range = plan_months(), F.col("month").between(first_month, last_month)
+    costs = (
+        of_known_stores(deduplicated(payments)).where(length.isNotNull())
+        .select("store_id", "plan_code", "amount", length.alias("length"), month_number("paid_date").alias("paid"))
+        .withColumn("covered", F.explode(F.sequence("paid", F.col("paid") + F.col("length") - 1)))
+        .withColumn("month", month_of(F.col("covered")))
+        .where(in_range)
+        .groupBy("store_id", "month", "plan_code")
+        .agg(F.sum(F.col("amount") * (F.lit(MONTHS_A_YEAR) / F.col("length")).cast("bigint")).alias("twelfths"))
+    )
+    turnover = (
+        current_paid.select("store_id", month_label("sales_date").alias("month"), "sales_amount").where(in_range)
+        .groupBy("store_id", "month").agg(F.sum("sales_amount").alias("turnover"))
+    )
+    share = F.col("twelfths") / F.lit(float(MONTHS_A_YEAR)) / F.col("turnover") * 100
+    shares = costs.join(turnover, ["store_id", "month"], "left").select("month", "plan_code", F.when(F.col("turnover") > 0, share).alias("share"))
+    counts = shares.groupBy("month", "plan_code").agg(F.count(F.lit(1)).alias("subscribers"), F.count_if(F.col("share").isNull()).alias("idle"))
+    medians = exact_medians(shares.where(F.col("share").isNotNull()), ["month", "plan_code"], "share")
+    return counts.join(medians, ["month", "plan_code"], "left").withColumnRenamed("median", "median_share")
+
+
 def unstarted_payers(first: DataFrame, day_totals: DataFrame, since: dt.date, until: dt.date, days: int = 7) -> DataFrame:
     """Stores that first paid from ``since`` on and had no paid sale by their deadline, which is ``until`` at the latest.
 

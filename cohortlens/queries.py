@@ -280,6 +280,22 @@ def merchant_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merchants.run_merchant_master(spark, TableSource(tables_dir), new_run_dir(spark, "merchant_master_job"))
 
 
+def daily_followup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the day's call list: each store that needs a call once, with all reasons."""
+    from cohortlens.plans import merchants
+    from cohortlens.sources.sinks import new_run_dir
+
+    return merchants.run_daily_followup(spark, TableSource(tables_dir), new_run_dir(spark, "daily_followup_job"), AS_OF)
+
+
+def onboarding_sheet_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the onboarding sheet with a row for each newly paying merchant that it lacks."""
+    from cohortlens.plans import merchants
+    from cohortlens.sources.sinks import new_run_dir
+
+    return merchants.run_sheet_update(spark, TableSource(tables_dir), new_run_dir(spark, "onboarding_sheet_update_job"))
+
+
 # --- recap ----------------------------------------------------------------
 
 
@@ -495,6 +511,30 @@ def cohort_lifetime_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscriptions.cohort_lifetime_revenue(p, channels)
 
 
+def subscription_cost_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and plan, the median share of turnover that merchants pay for it."""
+    from cohortlens.operators import recap, subscriptions
+
+    p, sales = _read(spark, tables_dir, "payments", "daily_sales")
+    return subscriptions.subscription_cost_share(p, recap.current_paid_rows(sales), FIRST_MONTH, LAST_MONTH)
+
+
+def time_to_first_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel group and day since payment, the share of new stores still waiting for their first sale."""
+    from cohortlens.operators import recap, starting_and_stopping
+
+    p, channels, sales = _read(spark, tables_dir, "payments", "channels", "daily_sales")
+    return starting_and_stopping.time_to_first_sale(p, channels, recap.current_paid_rows(sales), SALES_FIRST, SALES_LAST)
+
+
+def lasting_trade_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores whose trade fell to a lasting lower level, with the day and both levels."""
+    from cohortlens.operators import recap, starting_and_stopping
+
+    (sales,) = _read(spark, tables_dir, "daily_sales")
+    return starting_and_stopping.lasting_trade_drops(recap.current_paid_rows(sales), SALES_FIRST, SALES_LAST)
+
+
 def onboarding_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort, how much higher the active share of assisted merchants is than that of like merchants."""
     from cohortlens.operators import onboarding_effect as effect

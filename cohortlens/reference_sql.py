@@ -164,6 +164,9 @@ _QUERIES: dict[str, tuple[str, dict]] = {
     "unbilled_trading": ("unbilled_trading", {}),
     "mrr_movements": ("mrr_movements", {}),
     "cohort_lifetime_revenue": ("cohort_lifetime_revenue", {}),
+    "subscription_cost_share": ("subscription_cost_share", {}),
+    "time_to_first_sale": ("time_to_first_sale", {"first": queries.SALES_FIRST, "last": queries.SALES_LAST}),
+    "lasting_trade_drops": ("lasting_trade_drops", {"first": queries.SALES_FIRST, "last": queries.SALES_LAST, "min_days": "14"}),
     "onboarding_effect": ("onboarding_effect", {"monthly_cohorts": True, "sum_duplicate_days": True}),
     "roster_repair_job": ("roster_repair_job", {"monthly_cohort": _MONTHLY_COHORT}),
     "merchant_master_job": ("merchant_master_job", {}),
@@ -195,7 +198,21 @@ def _report_history_diff() -> str:
     return render_file("cohort_report_history_diff", history=render_file("report_history_backfill"))
 
 
-_COMPOSED = {"cohort_report_change": _report_change, "cohort_report_history_diff": _report_history_diff}
+def _daily_followup() -> str:
+    parts = {"fresh": "new_merchant_extract_job", "inactive": "inactive_followup_list", "expiring": "subscription_expiry_list"}
+    return render_file("daily_followup_job", **{field: render_file(file) for field, file in parts.items()})
+
+
+def _sheet_update() -> str:
+    return render_file("onboarding_sheet_update_job", fresh=render_file("new_merchant_extract_job", as_of=dt.date(2023, 11, 30)))
+
+
+_COMPOSED = {
+    "daily_followup_job": _daily_followup,
+    "onboarding_sheet_update_job": _sheet_update,
+    "cohort_report_change": _report_change,
+    "cohort_report_history_diff": _report_history_diff,
+}
 
 
 def render(name: str) -> str:
