@@ -22,6 +22,9 @@ from cohortlens.operators.activity import roster_slugs
 from cohortlens.operators.cohort import funnel_metrics
 from cohortlens.sources.schemas import COHORT_REPORT_COLUMNS
 
+#: What a judgement of a merchant on a run date consists of.
+JUDGED = ["low_days", "avg_trx", "status"]
+
 
 def status_timeline(
     prepared: DataFrame,
@@ -74,6 +77,17 @@ def status_timeline(
     )
 
 
+def changed_judgements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of two timelines over the same merchants and dates that differ, with the values of both."""
+    keys = ["url_id", "as_of"]
+    old = before.select(*keys, *(F.col(c).alias(f"{c}_before") for c in JUDGED))
+    new = after.select(*keys, *(F.col(c).alias(f"{c}_after") for c in JUDGED))
+    is_same = F.lit(True)
+    for c in JUDGED:
+        is_same &= F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
+    return old.join(new, keys).where(~is_same).select(*keys, *(f"{c}_{side}" for c in JUDGED for side in ("before", "after")))
+
+
 def status_changes(timeline: DataFrame) -> DataFrame:
     """Run dates on which a merchant's status differs from the day before."""
     w = Window.partitionBy("url_id").orderBy("as_of")

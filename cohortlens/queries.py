@@ -24,6 +24,7 @@ from cohortlens.sources.tables import TableSource
 AS_OF = dt.date(2024, 3, 31)
 RANGE_FIRST = dt.date(2024, 3, 1)
 RANGE_LAST = dt.date(2024, 3, 31)
+KNOWN_AT = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def _read(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -562,6 +563,16 @@ def merchant_status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl
 
 
+def status_history_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct a stored status history for sales recorded after the range's end; returns the judgements that changed."""
+    from cohortlens.plans import status_history
+    from cohortlens.sources.sinks import new_run_dir
+
+    run = (spark, TableSource(tables_dir), new_run_dir(spark, "status_history_refresh_job"), RANGE_FIRST, RANGE_LAST, KNOWN_AT)
+    status_history.store_history(*run)
+    return status_history.refresh_history(*run)
+
+
 def status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run dates on which a merchant's status flips."""
     from cohortlens.operators import timeline

@@ -207,7 +207,12 @@ def _sheet_update() -> str:
     return render_file("onboarding_sheet_update_job", fresh=render_file("new_merchant_extract_job", as_of=dt.date(2023, 11, 30)))
 
 
+def _status_refresh() -> str:
+    return render_file("status_history_refresh_job", timeline=render_file("merchant_status_timeline"), known_at=queries.KNOWN_AT.isoformat())
+
+
 _COMPOSED = {
+    "status_history_refresh_job": _status_refresh,
     "daily_followup_job": _daily_followup,
     "onboarding_sheet_update_job": _sheet_update,
     "cohort_report_change": _report_change,

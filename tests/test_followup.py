@@ -8,10 +8,17 @@ import pytest
 from cohortlens.operators import recap, subscriptions
 from cohortlens.operators.followup import missing_sheet_rows
 from cohortlens.operators.starting_and_stopping import lasting_trade_drops, time_to_first_sale
+from cohortlens.plans import status_history
 from cohortlens.sources.schemas import CHANNELS, DAILY_SALES, STORES
+from cohortlens.sources.tables import TableSource
 from tests.test_subscriptions import collected, day, payments, roster, sales
 
 
+def _stores(spark, slugs):
+    columns = [f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in STORES.fields if f.name not in ("id", "url_id")]
+    return spark.createDataFrame(list(slugs.items()), "id long, url_id string").selectExpr("id", "url_id", *columns)
+
+
 def test_time_to_first_sale(spark):
     channels = spark.createDataFrame([("ADS", "Ads", "Paid", True)], CHANNELS)
     paid = payments(
@@ -67,7 +74,7 @@ def test_medians_with_ties_and_few_rows(spark):
 
 
 def test_sheet_rows_are_added_once(spark):
-    stores = spark.createDataFrame([tuple({"id": i, "url_id": f"shop-{i}"}.get(f.name) for f in STORES.fields) for i in (1, 2, 3)], "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in STORES.fields) + ">")
+    stores = _stores(spark, {i: f"shop-{i}" for i in (1, 2, 3)})
     paid = payments(
         spark, (1, 1, "A-M", 1, "2023-10-31", "ADS"), (2, 2, "A-Y", 1, "2023-11-01"), (3, 3, "A-M", 1, "2023-11-02"), (4, 9, "GIFT", 1, "2023-11-03"),
     )
@@ -77,3 +84,24 @@ def test_sheet_rows_are_added_once(spark):
         (1, "shop-1", "ADS", "2023-10", "30/11/2023", None), (9, None, None, "2023-11", None, None),
     ]
     assert missing_sheet_rows(sheet.unionByName(added), paid, stores, day("2023-11-30")).isEmpty()
+
+
+def test_status_history_is_corrected_once(spark, tmp_path):
+    """Two days' sales are known at first; one more busy day and a day outside the range are recorded late."""
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    first, last, known_at = day("2024-01-08"), day("2024-01-10"), dt.datetime(2024, 1, 9, tzinfo=dt.timezone.utc)
+    on_time = [(1, "2024-01-0%d" % d, 20) for d in range(1, 8)] + [(2, "2024-01-08", 50)]
+    late = [(1, "2024-01-09", 80, 240), (2, "2023-12-01", 9, 240)]
+    sales(spark, *on_time, *late).write.parquet(f"{tables}/daily_sales.parquet")
+    roster(spark, {"store_id": 1, "url_id": "a"}, {"store_id": 2, "url_id": "b"}).write.parquet(f"{tables}/roster.parquet")
+    _stores(spark, {1: "a", 2: "b"}).write.parquet(f"{tables}/stores.parquet")
+    run = (spark, TableSource(tables), out, first, last, known_at)
+    status_history.store_history(*run)
+    before = collected(status_history.read_history(spark, out))
+    changes = collected(status_history.refresh_history(*run))
+    assert {(c[0], c[1], c[2] - c[3]) for c in changes} == {("a", day("2024-01-09"), 1), ("a", last, 1)}
+    after = collected(status_history.read_history(spark, out))
+    assert len(after) == len(before) == 6 and len(set(after) - set(before)) == 2
+    assert collected(status_history.refresh_history(*run)) == changes and collected(status_history.read_history(spark, out)) == after
+    status_history.store_history(*run[:-1], dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    assert collected(status_history.read_history(spark, out)) == after
