@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RULE_SCHEMA = "host string, path string, verdict string"
+#: Tasks that the URLs of one host level are spread over when they are joined with the levels that have rules.
+SPREAD = 32
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -75,7 +77,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
         .join(stacks.groupBy("level").agg(F.count(F.lit(1)).alias("rules")), "level")
         .select("level", F.ceil(F.col("n") / F.greatest(F.lit(rows_per_sweep), "rules")).cast("int").alias("parts"))
     )
-    events = looked_up.join(parts, "level").select(
+    spread = parts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    salted = looked_up.withColumn("salt", F.pmod(F.xxhash64("path", "host"), F.lit(SPREAD)).cast("int"))
+    events = salted.join(spread, ["level", "salt"]).select(
         "level", F.pmod(F.xxhash64("host", "path"), F.col("parts")).cast("int").alias("part"), "path", "host",
         F.lit(None).cast(stacks.schema["stack"].dataType).alias("stack"),
     ).unionByName(
