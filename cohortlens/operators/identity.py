@@ -17,41 +17,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.components import connected_components
-
-
-def _star(groups: DataFrame, group_col: str, node_col: str) -> DataFrame:
-    """Edges from every node of a group to the group's smallest node."""
-    centers = groups.groupBy(group_col).agg(F.min(node_col).alias("center"))
-    return (
-        groups.join(centers, group_col)
-        .where(F.col(node_col) != F.col("center"))
-        .select(F.col(node_col).alias("src"), F.col("center").alias("dst"))
-    )
+from cohortlens.sources.sinks import shared_work_dir
 
 
 def identity_edges(stores: DataFrame, payments: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Undirected store links, as (src, dst) star edges between known store ids."""
-    known = stores.select(F.col("id").alias("node"))
-    billing = (
-        payments.where(F.col("billing_no").isNotNull() & F.col("store_id").isNotNull())
-        .select("billing_no", F.col("store_id").alias("node"))
-        .join(known, "node", "left_semi")
-        .distinct()
-    )
-    by_slug_directory = stores.where(F.col("url_id").isNotNull()).select(
-        F.col("url_id").alias("slug"), F.col("id").alias("node")
+    """Undirected store links, as (src, dst) star edges between known store ids.
+
+    Billing accounts and slugs are one table of groups.  It is stored before it
+    is joined to its own centers, so it is built once, and no task sorts for
+    both steps at a time.  A slug links stores only if a roster row with a known
+    store id names it and the directory has it.
+    """
+    shared_work_dir(stores.sparkSession)
+
+    def members(rows: DataFrame, kind: str, name: str, node: str, listed: bool, in_directory: bool) -> DataFrame:
+        return rows.where(F.col(name).isNotNull() & F.col(node).isNotNull()).select(
+            F.lit(kind).alias("kind"), F.col(name).alias("name"), F.col(node).alias("node"),
+            F.lit(listed).alias("listed"), F.lit(in_directory).alias("in_directory"),
+        )
+
+    named = members(payments, "billing", "billing_no", "store_id", True, True).unionByName(
+        members(prepared, "slug", "url_id", "store_id", True, False)
     )
-    by_slug_roster = (
-        prepared.where(F.col("store_id").isNotNull() & F.col("url_id").isNotNull())
-        .select(F.col("url_id").alias("slug"), F.col("store_id").alias("node"))
-        .join(known, "node", "left_semi")
+    known = named.join(stores.select(F.col("id").alias("node")), "node", "left_semi").select(*named.columns)
+    groups = known.distinct().unionByName(members(stores, "slug", "url_id", "id", False, True)).checkpoint()
+    centers = (
+        groups.groupBy("kind", "name")
+        .agg(F.min("node").alias("center"), F.max("listed").alias("listed"), F.max("in_directory").alias("in_directory"))
+        .where(F.col("listed") & F.col("in_directory"))
+        .select("kind", "name", "center")
     )
-    # A slug links stores only through a roster row naming it: keep slugs
-    # that have both a listed (known) store id and a directory store.
-    by_slug_roster = by_slug_roster.join(by_slug_directory.select("slug").distinct(), "slug", "left_semi")
-    by_slug_directory = by_slug_directory.join(by_slug_roster.select("slug").distinct(), "slug", "left_semi")
-    slug_groups = by_slug_directory.unionByName(by_slug_roster).distinct()
-    return _star(billing, "billing_no", "node").unionByName(_star(slug_groups, "slug", "node"))
+    return groups.join(centers, ["kind", "name"]).where(F.col("node") != F.col("center")).select(F.col("node").alias("src"), F.col("center").alias("dst"))
 
 
 def identity_groups(stores: DataFrame, payments: DataFrame, prepared: DataFrame) -> DataFrame:
