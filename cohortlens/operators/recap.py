@@ -4,9 +4,9 @@ The nightly recap job re-sends rows: exact copies, and restatements of a
 (store, outlet, day, paid flag) key with a later ``recap_at`` and a new count.
 The current recap keeps, per key, the row greatest by
 (recap_at, trx_count, sales_amount) with NULLs lowest.  That rule is a
-maximum, so it is computed with a map-side-combined ``max(struct(...))``
-aggregate instead of a window over the key, and merging batches in any order,
-or replaying a batch, gives the same table.
+maximum, so it is computed with a ``max(struct(...))`` aggregate instead of a
+window over the key, and merging batches in any order, or replaying a batch,
+gives the same table.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortlens.functions.numeric import round_half_even
+from cohortlens.session import dealt_by
 
 RECAP_KEY = ["store_id", "outlet_id", "sales_date", "is_paid"]
 RECAP_COLUMNS = ["store_id", "outlet_id", "sales_date", "is_paid", "trx_count", "sales_amount", "recap_at"]
@@ -34,10 +35,11 @@ def keyed_rows(sales: DataFrame) -> DataFrame:
 def latest_version(rows: DataFrame) -> DataFrame:
     """Per recap key, the row greatest by (recap_at, trx_count, sales_amount), NULLs lowest.
 
-    A NULL outlet is a key value of its own.  Exact copies collapse.
+    A NULL outlet is a key value of its own.  Exact copies collapse.  Nearly all
+    keys are distinct, so rows are dealt out before they are sorted, not after.
     """
     best = F.max(F.struct("recap_at", "trx_count", "sales_amount")).alias("v")
-    return rows.groupBy(*RECAP_KEY).agg(best).select(
+    return dealt_by(rows, "store_id", "sales_date").groupBy(*RECAP_KEY).agg(best).select(
         *RECAP_KEY, "v.trx_count", "v.sales_amount", "v.recap_at"
     )
 

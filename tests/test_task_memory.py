@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from cohortlens import queries
 from cohortlens.operators import identity
 from cohortlens.plans.report import prepare
@@ -13,6 +15,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("name", ["cohort_monthly_trx"])
+def test_recap_rows_are_dealt_out_before_they_are_sorted(spark, name):
+    lines = _plan(getattr(queries, name)(spark, data_dir("sf0.001"))).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "daily_sales" in line)
+    exchange = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
+    assert "hashpartitioning(store_id" in lines[exchange] and "REPARTITION_BY_NUM" in lines[exchange]
+    assert not [line for line in lines[exchange:scan] if re.search("Sort|Aggregate", line)]
+
+
 def test_identity_links_join_stored_groups_once(spark):
     source = TableSource(data_dir("sf0.001"))
     edges = identity.identity_edges(source.read(spark, "stores"), source.read(spark, "payments"), prepare(source.read(spark, "roster")))
