@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from cohortlens.operators.payments import first_payments
 from cohortlens.operators.recap import store_day_totals
+from cohortlens.session import dealt_by
 
 
 def time_to_first_sale(payments: DataFrame, channels: DataFrame, current_paid: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -54,7 +55,7 @@ def lasting_trade_drops(current_paid: DataFrame, first: dt.date, last: dt.date,
     (s n - t m)² / (m n) is greatest.  Its whole part and its remainder are
     compared, so rounding never decides.
     """
-    totals = store_day_totals(current_paid.where(F.col("sales_date").between(F.lit(first), F.lit(last))))
+    totals = dealt_by(store_day_totals(current_paid.where(F.col("sales_date").between(F.lit(first), F.lit(last)))), "store_id")
     store, by_day = Window.partitionBy("store_id"), Window.partitionBy("store_id").orderBy("sales_date")
     series = (
         totals.withColumn("begin", F.min(F.when(F.col("paid_trx") > 0, F.col("sales_date"))).over(store))

@@ -15,7 +15,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["cohort_monthly_trx"])
+@pytest.mark.parametrize("name", ["cohort_monthly_trx", "lasting_trade_drops"])
 def test_recap_rows_are_dealt_out_before_they_are_sorted(spark, name):
     lines = _plan(getattr(queries, name)(spark, data_dir("sf0.001"))).splitlines()
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "daily_sales" in line)
@@ -24,6 +24,11 @@ def test_recap_rows_are_dealt_out_before_they_are_sorted(spark, name):
     assert not [line for line in lines[exchange:scan] if re.search("Sort|Aggregate", line)]
 
 
+def test_stores_split_and_scored_by_one_shuffle_of_daily_totals(spark):
+    plan = _plan(queries.lasting_trade_drops(spark, data_dir("sf0.001")))
+    assert plan.count("REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_identity_links_join_stored_groups_once(spark):
     source = TableSource(data_dir("sf0.001"))
     edges = identity.identity_edges(source.read(spark, "stores"), source.read(spark, "payments"), prepare(source.read(spark, "roster")))
