@@ -93,11 +93,11 @@ def paid_keyed_raw(sales: DataFrame) -> DataFrame:
 def duplicate_store_days(sales: DataFrame) -> DataFrame:
     """Store-days with several paid recap rows: rows, distinct outlets, exact copies.
 
-    Three map-side-combined aggregates (per distinct row, per outlet, per
-    store-day) replace distinct counts, so even the franchise store's days
-    arrive at their reducer as one row per outlet.
+    Three aggregates (per distinct row, per outlet, per store-day) replace
+    distinct counts.  All work on rows dealt by store and day, so rows move
+    once and the franchise store is spread by its days.
     """
-    per_row = paid_keyed_raw(sales).groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_row = dealt_by(paid_keyed_raw(sales), "store_id", "sales_date").groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("n"))
     per_outlet = per_row.groupBy("store_id", "sales_date", "outlet_id").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

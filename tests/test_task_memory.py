@@ -15,7 +15,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["cohort_monthly_trx", "lasting_trade_drops"])
+@pytest.mark.parametrize("name", ["cohort_monthly_trx", "duplicate_store_days", "lasting_trade_drops"])
 def test_recap_rows_are_dealt_out_before_they_are_sorted(spark, name):
     lines = _plan(getattr(queries, name)(spark, data_dir("sf0.001"))).splitlines()
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "daily_sales" in line)
