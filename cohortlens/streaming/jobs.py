@@ -21,6 +21,7 @@ from cohortlens.sources import sinks
 from cohortlens.streaming.io import bucket, merge_by_key, run_to_completion
 
 DAY_TOTALS = "store_id long, sales_date date, paid_trx long, outlets long"
+DAY_STATS = "url_id string, sales_date date, n long, low long, t long, batch long, turn int"
 
 
 def recap_current(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -198,38 +199,44 @@ def merchant_status(
 ) -> DataFrame:
     """8-day status of roster merchants for the latest sales day seen so far.
 
-    The stream is joined to the static store directory and roster ids, and
-    aggregated per (slug, day) into row counts, low-row counts and totals;
-    rows that do not count keep a NULL slug so that the latest sales day is
-    tracked too.  After each micro-batch the day statistics are merged into
-    a table and the status is recomputed for the window ending on its
-    latest day.
+    The latest day never moves back, so days before its window never count
+    again.  What is kept between micro-batches is one snapshot of row counts,
+    low-row counts and totals per slug and day of the window, with a row
+    without a slug for the latest sales day, which may have no row that counts.
+    Two snapshots take turns: a batch adds its rows to the one before it and
+    replaces the older one, so a replayed batch gives the same snapshot.
     """
-    ids = prepared.where(F.col("store_id").isNotNull()).select("store_id").distinct().withColumn("listed", F.lit(True))
-    directory = stores.select(F.col("id").alias("store_id"), "url_id")
-    rows = stream.where(F.col("sales_date").isNotNull()).join(ids, "store_id", "left").join(directory, "store_id", "left")
-    counts = (F.col("is_paid") == 1) & F.col("listed").isNotNull() & F.col("url_id").isNotNull()
+    ids = prepared.where(F.col("store_id").isNotNull()).select("store_id").distinct()
+    directory = stores.where(F.col("url_id").isNotNull()).select(F.col("id").alias("store_id"), "url_id").join(ids, "store_id", "left_semi")
     trx = F.coalesce(F.col("trx_count"), F.lit(0))
-    day_stats = (
-        rows.groupBy(F.when(counts, F.col("url_id")).alias("url_id"), "sales_date")
-        .agg(
-            F.count_if(counts).alias("n"),
-            F.count_if(counts & (trx <= options.low_sales_max)).alias("low"),
-            F.sum(F.when(counts, trx)).alias("t"),
-        )
-    )
     stats_path = f"{target}_day_stats"
     slugs = prepared.where(F.col("url_id").isNotNull()).select("url_id").distinct()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, batch, stats_path, ["url_id", "sales_date"], "sales_date")
-        stats = sinks.read_parquet_if_exists(spark, stats_path)
-        as_of = None if stats is None else stats.agg(F.max("sales_date")).first()[0]
+        before = sinks.read_parquet_or_empty(spark, stats_path, DAY_STATS).where(F.col("batch") < batch_id)
+        before = before.where(F.col("batch") == (before.agg(F.max("batch")).first()[0] or 0))
+        days = [df.agg(F.max("sales_date")).first()[0] for df in (before, batch)]
+        as_of = max((day for day in days if day is not None), default=None)
         if as_of is None:
             return
+        start, _ = options.window(as_of)
+        arrived = (
+            batch.where((F.col("is_paid") == 1) & (F.col("sales_date") >= F.lit(start)))
+            .join(directory, "store_id")
+            .groupBy("url_id", "sales_date")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(trx <= options.low_sales_max).alias("low"), F.sum(trx).alias("t"))
+        )
+        latest = spark.range(1).select(F.lit(None).cast("string").alias("url_id"), F.lit(as_of).alias("sales_date"), *(F.lit(0).cast("long").alias(c) for c in ("n", "low", "t")))
+        kept = before.where((F.col("sales_date") >= F.lit(start)) & F.col("url_id").isNotNull()).select(*arrived.columns)
+        stats = (
+            kept.unionByName(arrived).groupBy("url_id", "sales_date").agg(*(F.sum(c).alias(c) for c in ("n", "low", "t"))).unionByName(latest)
+            .withColumns({"batch": F.lit(batch_id).cast("long"), "turn": F.lit(batch_id % 2)})
+            .checkpoint(eager=True)
+        )
+        sinks.replace_partitions(stats, stats_path, stats.columns, "turn")
         status_for(slugs, stats, as_of, options).write.mode("overwrite").parquet(target)
 
-    run_to_completion(day_stats, checkpoint, "update", update, "merchant_status")
+    run_to_completion(stream, checkpoint, "append", update, "merchant_status")
     return sinks.read_parquet_or_empty(spark, target, "url_id string, low_days long, avg_trx double, status string")
 
 

@@ -1,8 +1,10 @@
 """Streams fed in several files and micro-batches, restarted and replayed."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cohortlens import reference_sql
@@ -96,3 +98,24 @@ def test_merchant_status_after_several_batches(spark):
     )
     expected = duck_rows(reference_sql.render("streaming_merchant_status"), data_dir("odd"))
     assert_same(spark_rows(result), expected, "merchant status")
+
+
+def test_merchant_status_keeps_only_the_days_of_its_window(spark):
+    folder, out = tempfile.mkdtemp(prefix="landing-status-"), tempfile.mkdtemp(prefix="status-")
+    # Made-up sales: the second file moves the latest day on by a row that doesn't count, the third is late.
+    for i, (store, day, trx) in enumerate([(1, 20, 9), (2, 26, 9), (1, 21, 30)]):
+        row = {"store_id": store, "outlet_id": None, "sales_date": dt.date(2024, 3, day), "is_paid": 1, "trx_count": trx, "sales_amount": 0}
+        schema = pq.read_schema(os.path.join(data_dir("odd"), "daily_sales.parquet"))
+        row["recap_at"] = dt.datetime(2024, 3, 31, tzinfo=dt.UTC)
+        pq.write_table(pa.Table.from_pylist([row], schema=schema), f"{folder}/{i}.parquet")
+        os.utime(f"{folder}/{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    prepared = spark.createDataFrame([(1, "one")], "store_id long, url_id string")
+    stores = spark.createDataFrame([(1, "one"), (2, "two")], "id long, url_id string")
+    stream = read_stream(spark, folder, "daily_sales", file_glob="*.parquet", max_files_per_trigger=1)
+    result = jobs.merchant_status(spark, stream, prepared, stores, f"{out}/t", f"{out}/c")
+    # Days 19 to 26: one row each on the 20th and 21st, six days without.
+    assert [tuple(r) for r in result.collect()] == [("one", 6, 4.88, "Non active")]
+    kept = spark.read.parquet(f"{out}/t_day_stats")
+    assert kept.agg({"sales_date": "min"}).first()[0] == dt.date(2024, 3, 20)
+    assert kept.select("batch").distinct().count() == 2
+    assert not os.path.exists(f"{out}/c/state")
