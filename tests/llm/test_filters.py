@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import main_text, queries, toxicity
 from cohortlens.llm.labelled_pages import labelled_pages
-from cohortlens.llm.perplexity import judge_perplexity
+from cohortlens.llm.perplexity import judge_perplexity, score_perplexity
 from cohortlens.llm.repetition_rules import judge_repetition, without_repetitive_texts
 from cohortlens.llm.url_rules import RULE_SCHEMA, judge_urls
 from tests.compare import data_dir
@@ -117,3 +117,16 @@ def test_perplexity_of_odd_texts(spark):
     got = judge_perplexity(docs, spark.createDataFrame([(1,), (None,)], "doc_id long")).collect()
     assert len(got) == 5 and [r["kept"] for r in got if r["doc_id"] == 1] == [True, True]
     assert all(not r["kept"] for r in got if r["perplexity"] is None)
+
+
+def test_perplexity_knows_letters_and_word_order(spark):
+    good = "старый дом стоит у реки и ждёт весны. the old house by the river waits for spring."
+    # Made up for the test: the same letters moved on by 24 places, and the same words in another order.
+    moved = "".join(chr(ord(c) + 24) if ord(c) > 127 else c for c in good)
+    shuffled = " ".join(sorted(good.split(), key=lambda w: w[::-1]))
+    docs = spark.createDataFrame([(0, good), (1, moved), (2, shuffled)], "doc_id long, text string")
+    trusted = docs.where("doc_id = 0").unionByName(spark.createDataFrame([(9, good + " " + good)], "doc_id long, text string"))
+    found = {r["doc_id"]: r["perplexity"] for r in score_perplexity(docs, trusted).collect()}
+    assert 1.5 * found[0] < min(found[1], found[2])
+    joined = {r["doc_id"]: r["perplexity"] for r in score_perplexity(docs, trusted, frequent=0).collect()}
+    assert joined == found
